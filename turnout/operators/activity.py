@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 # Order used to pick the surviving tag ids among rows of one city and date:
 # the latest arrival, then the greatest array (element-wise, null smallest).
-_LATEST = F.struct(F.col("loaded_at"), F.col("tagids"))
+def _latest() -> F.Column:
+    return F.struct(F.col("loaded_at"), F.col("tagids"))
 
 
 def resolve_duplicate_dates(activity: DataFrame) -> DataFrame:
     """Every row adopts the tag ids of the latest-arrived row of its (cityid, date); none is dropped."""
     w = Window.partitionBy("cityid", "date")
     return activity.select(
-        "cityid", "date", "loaded_at", F.max_by("tagids", _LATEST).over(w).alias("tagids")
+        "cityid", "date", "loaded_at", F.max_by("tagids", _latest()).over(w).alias("tagids")
     )
 
 
@@ -34,7 +35,7 @@ def resolved_keys(activity: DataFrame) -> DataFrame:
     downstream work runs once per key and ``n`` restores the row multiplicity.
     """
     return activity.groupBy("cityid", "date").agg(
-        F.count(F.lit(1)).alias("n"), F.max_by("tagids", _LATEST).alias("tagids")
+        F.count(F.lit(1)).alias("n"), F.max_by("tagids", _latest()).alias("tagids")
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from turnout.operators.places import searchable_cities
 
@@ -17,7 +18,7 @@ from turnout.operators.places import searchable_cities
 EVENT_FIELDS = "events.fields(id,name,attending_count,start_time)"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def shortest_double_text(values):
     """Shortest decimal text that reads back as the same double (e.g. ``51.85``)."""
     return values.map(lambda v: None if v != v else repr(float(v)))

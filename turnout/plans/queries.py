@@ -18,7 +18,10 @@ from turnout.operators import places as pl
 from turnout.operators import report as rp
 from turnout.operators import requests as rq
 from turnout.operators import responses as rs
+from turnout.plans import jobs
 from turnout.plans.data import PLACE_LIMIT, AttendanceData
+from turnout.sources import scratch_path, write_new_table
+from turnout.sources.scratch import checkpoint_root
 
 # Parameters of the daily series and the event range: a city, a venue cap for the
 # match-all search, and a time range in epoch seconds (both ends inclusive).
@@ -279,3 +282,122 @@ def keyword_national_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_keyword_trend(spark: SparkSession, folder: str) -> DataFrame:
     return kw.weekly_keyword_trend(_data(spark, folder).report_inputs)
+
+
+# --- jobs that leave tables behind --------------------------------------------
+def _paths(folder: str) -> dict[str, str]:
+    f = folder.rstrip("/")
+    return {name: f"{f}/{name}.parquet" for name in
+            ("activity", "tags", "cities", "places", "place_events", "api_requests", "api_responses")}
+
+
+def attendance_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch job with attendance from venue tables, written to a fresh table."""
+    p = _paths(folder)
+    return jobs.run_attendance_job(
+        spark,
+        input_path=p["activity"],
+        output_path=scratch_path(spark, "attendance_report"),
+        tags_path=p["tags"],
+        cities_path=p["cities"],
+        event_source=jobs.VenueTables(p["places"], p["place_events"]),
+    )
+
+
+def attendance_report_placeholder(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch job without an event source: seeded stand-in attendance, written."""
+    p = _paths(folder)
+    return jobs.run_attendance_job(
+        spark,
+        input_path=p["activity"],
+        output_path=scratch_path(spark, "attendance_report_placeholder"),
+        tags_path=p["tags"],
+        cities_path=p["cities"],
+        event_source=None,
+    )
+
+
+def attendance_report_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch job with attendance from the landed service responses, written."""
+    p = _paths(folder)
+    return jobs.run_attendance_job(
+        spark,
+        input_path=p["activity"],
+        output_path=scratch_path(spark, "attendance_report_from_responses"),
+        tags_path=p["tags"],
+        cities_path=p["cities"],
+        event_source=jobs.LandedResponses(p["api_requests"], p["api_responses"]),
+    )
+
+
+PREVIEW_CITY_ID = 1
+
+
+def attendance_report_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Test run: one city, placeholder attendance, 100 rows shown instead of written."""
+    p = _paths(folder)
+    return jobs.run_attendance_job(
+        spark,
+        input_path=p["activity"],
+        output_path="",
+        tags_path=p["tags"],
+        cities_path=p["cities"],
+        event_source=None,
+        city_id=PREVIEW_CITY_ID,
+        preview=True,
+    )
+
+
+def city_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The table-sourced report of one city; the city predicate reaches the activity scan."""
+    d = _data(spark, folder)
+    one_city = AttendanceData(spark, folder, activity=d.activity.where(F.col("cityid") == PREVIEW_CITY_ID))
+    return one_city.table_report
+
+
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 42
+
+
+def sampled_report(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded one-percent Bernoulli sample of report rows.
+
+    Rows are sampled at the activity scan (a deterministic order), and only the
+    sampled rows' keys are resolved and reported, so the cost of the report
+    itself shrinks with the fraction. Values are those of the full report:
+    duplicate resolution looks at all rows of a sampled key, and attendance is
+    fixed per city and keyword.
+    """
+    d = _data(spark, folder)
+    picked = d.activity.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
+    keys = picked.groupBy("cityid", "date").agg(F.count(F.lit(1)).alias("n"))
+    groups = d.activity.join(keys.select("cityid", "date"), ["cityid", "date"], "left_semi")
+    inputs = rp.ReportInputs(groups, d.clean_tags)
+    # The sampled keys keep their own multiplicity, not that of the whole group.
+    inputs.keys = inputs.keys.drop("n").join(keys, ["cityid", "date"])
+    candidates = inputs.city_keywords.join(d.known_cities, "cityid", "left_semi")
+    kept = pl.top_places(pl.search_places(candidates, d.current_cities, d.current_places), PLACE_LIMIT)
+    attendance = ev.keyword_attendance(kept, d.current_events)
+    return rp.build_report(inputs, attendance, d.known_cities)
+
+
+def validate_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify activity rows; clean rows and the quarantine are written to fresh tables."""
+    d = _data(spark, folder)
+    checked = act.validate_activity(d.activity, d.cities, d.tags)
+    clean_path, quarantine_path = scratch_path(spark, "activity_clean"), scratch_path(spark, "activity_quarantine")
+    # Both outputs come from one materialised classification, cut from its lineage.
+    checkpoint_root(spark)
+    written = checked.checkpoint(eager=True)
+    write_new_table(written.where(F.col("status") == "ok").drop("status"), clean_path)
+    write_new_table(written.where(F.col("status") != "ok"), quarantine_path)
+    ok = spark.read.parquet(clean_path).withColumn("status", F.lit("ok"))
+    return ok.unionByName(spark.read.parquet(quarantine_path)).select("cityid", "date", "loaded_at", "status")
+
+
+def bad_start_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Current events whose start time cannot be read, written to a quarantine table."""
+    path = scratch_path(spark, "event_quarantine")
+    write_new_table(ev.bad_start_times(_data(spark, folder).current_events), path)
+    return spark.read.parquet(path)
+
