@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators import activity as act
+from turnout.operators import components as cc
 from turnout.operators import dictionaries as dic
 from turnout.operators import events as ev
 from turnout.operators import keywords as kw
+from turnout.operators import model as md
 from turnout.operators import places as pl
 from turnout.operators import report as rp
 from turnout.operators import requests as rq
 from turnout.operators import responses as rs
+from turnout.operators import sketches as sk
 from turnout.plans import jobs
 from turnout.plans.data import PLACE_LIMIT, AttendanceData
 from turnout.sources import scratch_path, write_new_table
@@ -401,3 +404,40 @@ def bad_start_times(spark: SparkSession, folder: str) -> DataFrame:
     write_new_table(ev.bad_start_times(_data(spark, folder).current_events), path)
     return spark.read.parquet(path)
 
+
+
+# --- sketches, graph and models -----------------------------------------------
+def approx_distinct_tags_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    return sk.approx_distinct_tags_per_city(_data(spark, folder).activity)
+
+
+def approx_distinct_keywords_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    return sk.approx_distinct_keywords_per_city(_data(spark, folder).report_inputs.city_tag_keywords)
+
+
+def approx_event_attendance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sk.approx_event_attendance_quantiles(_data(spark, folder).current_events)
+
+
+TOP_KEYWORDS = 20
+
+
+def approx_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    return sk.top_keywords(kw.keyword_row_counts(_data(spark, folder).report_inputs), TOP_KEYWORDS)
+
+
+def keyword_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
+    nodes, edges = cc.list_edges(_data(spark, folder).clean_tags)
+    return cc.connected_components(nodes, edges).select(
+        F.col("node").alias("keyword"), "component", "size"
+    )
+
+
+def event_attendance_model(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return md.event_attendance_model(d.current_events, d.current_places)
+
+
+def keyword_attendance_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return md.keyword_attendance_imputation(d.known_city_keywords, d.keyword_attendance)
