@@ -11,9 +11,10 @@ with every keyword:
    broadcast after a size check; the venue side streams through without a
    shuffle. The exact haversine distance then filters the candidates.
 2. Text: a keyword can only occur in a name that contains each of its trigrams.
-   Each keyword is joined on its rarest trigram (by frequency among the city's
-   venues in range) to the trigram index of the venue names, and the exact
-   substring test filters the candidates. ``'*'`` matches every venue in range.
+   Each keyword is joined on its rarest trigram (by frequency among the names
+   of venues in range) to the (city, trigram) index of the venue names, and the
+   exact substring test filters the candidates. ``'*'`` matches every venue in
+   range.
 """
 
 from __future__ import annotations
@@ -193,23 +194,35 @@ def search_places(candidates: DataFrame, current_cities: DataFrame, venues: Data
 
     star = cand.where(F.col("keyword") == "*").join(in_range, "cityid")
 
-    words = cand.where(F.col("keyword") != "*").withColumn("lkw", F.lower("keyword"))
+    words = cand.where(F.col("keyword") != "*")
     name_grams = (
-        in_range.join(names, "place_id")
+        in_range.select("cityid", "place_id").join(names, "place_id")
         .select("cityid", "place_id", F.explode(trigrams(F.col("lname"))).alias("gram"))
     )
-    gram_freq = name_grams.groupBy("cityid", "gram").agg(F.count(F.lit(1)).alias("freq"))
-    kw_grams = words.select("cityid", "keyword", "lkw", F.explode(trigrams(F.col("lkw"))).alias("gram"))
+    # The trigram to join each distinct keyword on: its rarest among the names in range.
+    # Frequencies and choices are per distinct keyword, a table far smaller than the
+    # (city, keyword) candidates, and both aggregate map-side before any shuffle.
+    gram_freq = name_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
+    vocab = words.select("keyword").distinct().withColumn("lkw", F.lower("keyword"))
     rarest = (
-        kw_grams.join(gram_freq, ["cityid", "gram"], "left")
-        .groupBy("cityid", "keyword", "lkw")
+        vocab.select("keyword", "lkw", F.explode(trigrams(F.col("lkw"))).alias("gram"))
+        .join(gram_freq, "gram", "left")
+        .groupBy("keyword", "lkw")
         .agg(F.min_by("gram", F.struct(F.coalesce("freq", F.lit(0)), F.col("gram"))).alias("gram"))
     )
-    by_gram = rarest.join(name_grams, ["cityid", "gram"]).select("cityid", "keyword", "lkw", "place_id")
+    by_gram = (
+        words.join(rarest, "keyword")
+        .join(name_grams, ["cityid", "gram"])
+        .select("cityid", "keyword", "lkw", "place_id")
+    )
 
     # Keywords shorter than three code points have no trigram; the keyword rule never
     # produces them, but a direct caller may. They are matched against the city's venues.
-    short = words.where(F.length("lkw") < 3).join(in_range.select("cityid", "place_id"), "cityid")
+    short = (
+        words.withColumn("lkw", F.lower("keyword"))
+        .where(F.length("lkw") < 3)
+        .join(in_range.select("cityid", "place_id"), "cityid")
+    )
 
     text = (
         by_gram.unionByName(short.select("cityid", "keyword", "lkw", "place_id"))

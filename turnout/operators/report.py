@@ -23,6 +23,7 @@ from turnout.operators.activity import city_keywords_from, city_tag_keywords, ke
 
 REPORT_COLUMNS = ("cityid", "date", "total_attendance", "attendance")
 EMPTY_LIST = "array<struct<keyword:string,attendance:bigint>>"
+REPORT_SCHEMA = f"cityid int, date int, total_attendance bigint, attendance {EMPTY_LIST}"
 
 
 def ranked_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:

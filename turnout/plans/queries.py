@@ -441,3 +441,36 @@ def event_attendance_model(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_attendance_imputation(spark: SparkSession, folder: str) -> DataFrame:
     d = _data(spark, folder)
     return md.keyword_attendance_imputation(d.known_city_keywords, d.keyword_attendance)
+
+
+# --- incremental maintenance ----------------------------------------------------
+INCREMENTAL_RUNS = 4
+
+
+def incremental_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the report as a (cityid, date)-keyed table, merging activity in arrival order.
+
+    The job is run as a few catch-up runs over consecutive arrival-day windows,
+    so later runs update keys that earlier runs inserted (late rows included).
+    """
+    from turnout.plans.incremental import IncrementalReport, ReportMerger, arrival_day
+
+    d = _data(spark, folder)
+    checkpoint_root(spark)
+    base = scratch_path(spark, "incremental_report")
+    merger = ReportMerger(
+        spark,
+        d.current_tags.checkpoint(eager=True),
+        d.current_cities.checkpoint(eager=True),
+        d.current_places.checkpoint(eager=True),
+        d.current_events.checkpoint(eager=True),
+        f"{base}/report",
+    )
+    job = IncrementalReport(merger, d.activity, f"{base}/progress")
+    first, last = d.activity.agg(F.min(arrival_day()), F.max(arrival_day())).first()
+    if first is None:
+        return spark.createDataFrame([], rp.REPORT_SCHEMA)
+    span = (last - first).days
+    for i in range(1, INCREMENTAL_RUNS + 1):
+        job.run(first + (last - first) * i // INCREMENTAL_RUNS if span else last)
+    return merger.table()
