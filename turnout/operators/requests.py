@@ -7,6 +7,9 @@ be inspected and reconciled with what actually landed.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -14,6 +17,10 @@ from pyspark.sql.types import StringType
 
 from turnout.operators.places import searchable_cities
 
+# Ship this module's Python functions with the tasks by value, so that Python
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Fields asked for each venue's events.
 EVENT_FIELDS = "events.fields(id,name,attending_count,start_time)"
 
