@@ -14,7 +14,7 @@ with every keyword:
    Each keyword is joined on its rarest trigram (by frequency among the names
    of venues in range) to the (city, trigram) index of the venue names, and the
    exact substring test filters the candidates. ``'*'`` matches every venue in
-   range.
+   range through a pseudo-trigram that every venue carries.
 """
 
 from __future__ import annotations
@@ -180,58 +180,52 @@ def venues_in_range(cities: DataFrame, venues: DataFrame) -> DataFrame:
     )
 
 
+# Pseudo-trigram that every venue carries and that the match-all keyword '*' joins on.
+MATCH_ALL = "*"
+
+
 def search_places(candidates: DataFrame, current_cities: DataFrame, venues: DataFrame) -> DataFrame:
     """Every venue matching a city's keyword by name and lying within the city's search radius.
 
     ``candidates`` is (cityid, keyword); ``venues`` is the current venue directory.
     A venue matches ``k`` when ``k = '*'`` or its lower-cased name contains the
     lower-cased ``k``. Returns (cityid, keyword, place_id, distance_m).
+
+    Each venue in range is indexed by its name's distinct trigrams plus the
+    pseudo-trigram ``'*'``; each keyword joins the index on one trigram (``'*'``
+    for the match-all keyword), so match-all and text keywords share one plan.
     """
     cities = searchable_cities(current_cities)
     in_range = venues_in_range(cities, venues)
-    names = venues.select("place_id", F.lower("name").alias("lname"))
-    cand = candidates.join(cities.select("cityid"), "cityid", "left_semi")
-
-    star = cand.where(F.col("keyword") == "*").join(in_range, "cityid")
-
-    words = cand.where(F.col("keyword") != "*")
-    name_grams = (
-        in_range.select("cityid", "place_id").join(names, "place_id")
-        .select("cityid", "place_id", F.explode(trigrams(F.col("lname"))).alias("gram"))
-    )
-    # The trigram to join each distinct keyword on: its rarest among the names in range.
-    # Frequencies and choices are per distinct keyword, a table far smaller than the
-    # (city, keyword) candidates, and both aggregate map-side before any shuffle.
-    gram_freq = name_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
+    named = in_range.join(venues.select("place_id", F.lower("name").alias("lname")), "place_id")
+    grams = F.array_union(F.array(F.lit(MATCH_ALL)), trigrams(F.col("lname")))
+    index = named.select("cityid", "place_id", "distance_m", F.explode(grams).alias("gram"))
+
+    words = candidates.join(cities.select("cityid"), "cityid", "left_semi")
+    # The trigram each distinct keyword joins on: its rarest among the names in range.
+    # Frequencies and choices are per distinct keyword -- a table far smaller than the
+    # (city, keyword) candidates -- and both aggregate map-side before any shuffle.
+    gram_freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     vocab = words.select("keyword").distinct().withColumn("lkw", F.lower("keyword"))
+    kw_grams = F.when(F.col("keyword") == MATCH_ALL, F.array(F.lit(MATCH_ALL))).otherwise(trigrams(F.col("lkw")))
     rarest = (
-        vocab.select("keyword", "lkw", F.explode(trigrams(F.col("lkw"))).alias("gram"))
+        vocab.select("keyword", "lkw", F.explode(kw_grams).alias("gram"))
         .join(gram_freq, "gram", "left")
         .groupBy("keyword", "lkw")
         .agg(F.min_by("gram", F.struct(F.coalesce("freq", F.lit(0)), F.col("gram"))).alias("gram"))
     )
-    by_gram = (
-        words.join(rarest, "keyword")
-        .join(name_grams, ["cityid", "gram"])
-        .select("cityid", "keyword", "lkw", "place_id")
-    )
-
-    # Keywords shorter than three code points have no trigram; the keyword rule never
-    # produces them, but a direct caller may. They are matched against the city's venues.
-    short = (
-        words.withColumn("lkw", F.lower("keyword"))
-        .where(F.length("lkw") < 3)
-        .join(in_range.select("cityid", "place_id"), "cityid")
+    # Keywords shorter than three code points have no trigram. The keyword rule never
+    # produces them, but a direct caller may: they join on '*' and are checked exactly.
+    chosen = vocab.join(rarest, ["keyword", "lkw"], "left").select(
+        "keyword", "lkw", F.coalesce("gram", F.lit(MATCH_ALL)).alias("gram")
     )
-
-    text = (
-        by_gram.unionByName(short.select("cityid", "keyword", "lkw", "place_id"))
-        .join(names, "place_id")
-        .where(F.col("lname").contains(F.col("lkw")))
-        .join(in_range, ["cityid", "place_id"])
+    hits = words.join(chosen, "keyword").join(index, ["cityid", "gram"])
+    names = named.select("cityid", "place_id", "lname")
+    return (
+        hits.join(names, ["cityid", "place_id"])
+        .where((F.col("keyword") == MATCH_ALL) | F.col("lname").contains(F.col("lkw")))
         .select("cityid", "keyword", "place_id", "distance_m")
     )
-    return star.select("cityid", "keyword", "place_id", "distance_m").unionByName(text)
 
 
 def top_places(matches: DataFrame, limit: int = 50) -> DataFrame:
