@@ -74,14 +74,25 @@ def key_keywords(keys: DataFrame, clean_tags: DataFrame) -> DataFrame:
     return kt.join(ctk, ["cityid", "tag_id"]).select("cityid", "date", "keyword").distinct()
 
 
+def _city_tag_lookup(exploded: DataFrame, lookup: DataFrame, value_cols: list[str]) -> DataFrame:
+    """Per distinct (cityid, tag_id) of ``exploded``, the ``lookup`` (tag_id, values...) row.
+
+    The distinct pairs hold each tag at most once per city, so a tag that occurs
+    everywhere costs one row per city in the dictionary join, not one per row.
+    """
+    pairs = exploded.select("cityid", "tag_id").where(F.col("tag_id").isNotNull()).distinct()
+    return pairs.join(lookup.select("tag_id", *value_cols), "tag_id")
+
+
 def join_tags(activity: DataFrame, current_tags: DataFrame) -> DataFrame:
     """One row per tag id occurrence with its current keyword string ('' when unknown)."""
     exploded = activity.select(
         "cityid", "date", "loaded_at", F.explode_outer("tagids").alias("tag_id")
     )
-    return exploded.join(
-        current_tags.withColumnRenamed("id", "tag_id"), "tag_id", "left"
-    ).select("cityid", "date", "loaded_at", "tag_id", F.coalesce("keywords", F.lit("")).alias("keywords"))
+    lookup = _city_tag_lookup(exploded, current_tags.withColumnRenamed("id", "tag_id"), ["keywords"])
+    return exploded.join(lookup, ["cityid", "tag_id"], "left").select(
+        "cityid", "date", "loaded_at", "tag_id", F.coalesce("keywords", F.lit("")).alias("keywords")
+    )
 
 
 def _with_row_id(activity: DataFrame) -> DataFrame:
@@ -95,7 +106,8 @@ def row_keywords(activity: DataFrame, clean_tags: DataFrame) -> DataFrame:
     exploded = a.select(
         "_rid", "cityid", "date", "loaded_at", F.explode_outer(F.array_distinct("tagids")).alias("tag_id")
     )
-    joined = exploded.join(clean_tags.withColumnRenamed("id", "tag_id"), "tag_id", "left")
+    lookup = _city_tag_lookup(exploded, clean_tags.withColumnRenamed("id", "tag_id"), ["keywords"])
+    joined = exploded.join(lookup, ["cityid", "tag_id"], "left")
     return joined.groupBy("_rid", "cityid", "date", "loaded_at").agg(
         F.array_sort(
             F.array_distinct(F.flatten(F.collect_list(F.coalesce("keywords", F.array().cast("array<string>")))))
@@ -112,10 +124,11 @@ def validate_activity(activity: DataFrame, city_ids: DataFrame, tag_ids: DataFra
     ``city_ids`` and ``tag_ids`` are single-column frames of known ids (``id``).
     """
     a = _with_row_id(activity)
-    known_tag = tag_ids.select(F.col("id").alias("tag_id")).distinct().withColumn("_known", F.lit(True))
-    exploded = a.select("_rid", F.explode(F.array_distinct("tagids")).alias("tag_id"))
+    exploded = a.select("_rid", "cityid", F.explode(F.array_distinct("tagids")).alias("tag_id"))
+    known_ids = tag_ids.select(F.col("id").alias("tag_id")).distinct().withColumn("_known", F.lit(True))
+    known_pairs = _city_tag_lookup(exploded, known_ids, ["_known"])
     any_known = (
-        exploded.join(known_tag, "tag_id")
+        exploded.join(known_pairs, ["cityid", "tag_id"])
         .select("_rid")
         .distinct()
         .withColumn("_any_known", F.lit(True))

@@ -71,10 +71,21 @@ def venue_attendance(events: DataFrame) -> DataFrame:
 
 
 def join_place_events(kept: DataFrame, events: DataFrame) -> DataFrame:
-    """Events at each kept venue of each city keyword; a venue without events gives one null row."""
-    return kept.select("cityid", "keyword", "place_id").join(
-        events.select("place_id", "event_id", "attending_count"), "place_id", "left"
-    ).select("cityid", "keyword", "place_id", "event_id", "attending_count")
+    """Events at each kept venue of each city keyword; a venue without events gives one null row.
+
+    Written as an inner join plus the kept venues that have no event, rather than
+    a left join: one venue may hold a large share of all events, and adaptive
+    execution can split a skewed partition of either side of an inner join but
+    not the outer side of a left join.
+    """
+    k = kept.select("cityid", "keyword", "place_id")
+    e = events.select("place_id", "event_id", "attending_count")
+    matched = k.join(e, "place_id")
+    without = k.join(e.select("place_id").distinct(), "place_id", "left_anti").select(
+        "place_id", "cityid", "keyword",
+        F.lit(None).cast("bigint").alias("event_id"), F.lit(None).cast("bigint").alias("attending_count"),
+    )
+    return matched.unionByName(without).select("cityid", "keyword", "place_id", "event_id", "attending_count")
 
 
 def keyword_attendance(kept: DataFrame, events: DataFrame) -> DataFrame:

@@ -184,7 +184,12 @@ def venues_in_range(cities: DataFrame, venues: DataFrame) -> DataFrame:
 MATCH_ALL = "*"
 
 
-def search_places(candidates: DataFrame, current_cities: DataFrame, venues: DataFrame) -> DataFrame:
+def search_places(
+    candidates: DataFrame,
+    current_cities: DataFrame,
+    venues: DataFrame,
+    vocabulary: DataFrame | None = None,
+) -> DataFrame:
     """Every venue matching a city's keyword by name and lying within the city's search radius.
 
     ``candidates`` is (cityid, keyword); ``venues`` is the current venue directory.
@@ -194,6 +199,11 @@ def search_places(candidates: DataFrame, current_cities: DataFrame, venues: Data
     Each venue in range is indexed by its name's distinct trigrams plus the
     pseudo-trigram ``'*'``; each keyword joins the index on one trigram (``'*'``
     for the match-all keyword), so match-all and text keywords share one plan.
+
+    ``vocabulary`` (a ``keyword`` column) may name a superset of the candidate
+    keywords that is cheaper to compute, such as the dictionary's keywords; the
+    trigram choice is then made from it instead of a second pass over the
+    candidates.
     """
     cities = searchable_cities(current_cities)
     in_range = venues_in_range(cities, venues)
@@ -206,7 +216,8 @@ def search_places(candidates: DataFrame, current_cities: DataFrame, venues: Data
     # Frequencies and choices are per distinct keyword -- a table far smaller than the
     # (city, keyword) candidates -- and both aggregate map-side before any shuffle.
     gram_freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    vocab = words.select("keyword").distinct().withColumn("lkw", F.lower("keyword"))
+    vocab_source = words if vocabulary is None else vocabulary
+    vocab = vocab_source.select("keyword").distinct().withColumn("lkw", F.lower("keyword"))
     kw_grams = F.when(F.col("keyword") == MATCH_ALL, F.array(F.lit(MATCH_ALL))).otherwise(trigrams(F.col("lkw")))
     rarest = (
         vocab.select("keyword", "lkw", F.explode(kw_grams).alias("gram"))

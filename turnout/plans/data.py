@@ -103,6 +103,11 @@ class AttendanceData:
     def known_city_keywords(self) -> DataFrame:
         return self.city_keywords.join(self.known_cities, "cityid", "left_semi")
 
+    @cached_property
+    def keyword_vocabulary(self) -> DataFrame:
+        """Every clean keyword of the dictionary: a superset of any city's keywords."""
+        return self.clean_tags.select(F.explode("keywords").alias("keyword"))
+
     # --- venues and events -------------------------------------------------
     @cached_property
     def current_places(self) -> DataFrame:
@@ -114,7 +119,9 @@ class AttendanceData:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return pl.search_places(self.known_city_keywords, self.current_cities, self.current_places)
+        return pl.search_places(
+            self.known_city_keywords, self.current_cities, self.current_places, self.keyword_vocabulary
+        )
 
     @cached_property
     def kept_places(self) -> DataFrame:
