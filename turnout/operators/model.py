@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.events import with_event_time
+from turnout.sources.scratch import checkpoint_root
 
 VENUE_SHRINK = 20.0
 CATEGORY_SHRINK = 20.0
@@ -52,32 +53,40 @@ def _shrunk_effect(train: DataFrame, key: str, residual: str, k: float, name: st
     )
 
 
+def _median(df: DataFrame, col: str) -> float:
+    """One approximate median (rank error under 1/10000) as a number on the driver."""
+    value = df.agg(F.percentile_approx(col, 0.5, 10000)).first()[0]
+    return float(value) if value is not None else 0.0
+
+
 def fit_and_score(train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit the additive encoding on ``train`` and return (event_id, predicted) for ``test``.
 
     The loss of interest is the absolute error of ``ln(1 + count)``, so the base
-    and every effect are medians (of the target, then of the residuals).
+    and every effect are medians (of the target, then of the residuals). The
+    training residuals are checkpointed after each step, so the chain of effects
+    is computed once instead of once per later branch.
     """
-    mu = train.agg(F.percentile_approx("y", 0.5, 10000).alias("mu"))
-    t = train.crossJoin(F.broadcast(mu)).withColumn("r0", F.col("y") - F.col("mu"))
-    cat = _shrunk_effect(t, "category", "r0", CATEGORY_SHRINK, "b_cat")
-    t = t.join(cat, "category").withColumn("r1", F.col("r0") - F.col("b_cat"))
-    ven = _shrunk_effect(t, "place_id", "r1", VENUE_SHRINK, "b_venue")
-    t = t.join(ven, "place_id").withColumn("r2", F.col("r1") - F.col("b_venue"))
+    checkpoint_root(train.sparkSession)
+    mu = _median(train, "y")
+    t = train.withColumn("r0", F.col("y") - F.lit(mu))
+    cat = _shrunk_effect(t, "category", "r0", CATEGORY_SHRINK, "b_cat").checkpoint(eager=True)
+    t = t.join(cat, "category").withColumn("r1", F.col("r0") - F.col("b_cat")).checkpoint(eager=True)
+    ven = _shrunk_effect(t, "place_id", "r1", VENUE_SHRINK, "b_venue").checkpoint(eager=True)
+    t = t.join(ven, "place_id").withColumn("r2", F.col("r1") - F.col("b_venue")).checkpoint(eager=True)
     wd = _shrunk_effect(t, "weekday", "r2", TIME_SHRINK, "b_weekday")
     hr = _shrunk_effect(t, "hour", "r2", TIME_SHRINK, "b_hour")
     off = _shrunk_effect(t, "offset", "r2", TIME_SHRINK, "b_offset")
 
     scored = (
-        test.crossJoin(F.broadcast(mu))
-        .join(cat, "category", "left")
+        test.join(cat, "category", "left")
         .join(ven, "place_id", "left")
         .join(wd, "weekday", "left")
         .join(hr, "hour", "left")
         .join(off, "offset", "left")
     )
     y_hat = (
-        F.col("mu")
+        F.lit(mu)
         + F.coalesce("b_cat", F.lit(0.0))
         + F.coalesce("b_venue", F.lit(0.0))
         + F.coalesce("b_weekday", F.lit(0.0))
@@ -100,11 +109,11 @@ def event_attendance_model(events: DataFrame, venues: DataFrame) -> DataFrame:
 def model_quality(events: DataFrame, venues: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row: the model's mean absolute log error and that of the training median."""
     feats = event_features(events, venues)
-    median = feats.where(~is_test_event()).agg(F.percentile_approx("y", 0.5, 10000).alias("m"))
-    test = feats.where(is_test_event()).join(predictions, "event_id").crossJoin(F.broadcast(median))
+    median = _median(feats.where(~is_test_event()), "y")
+    test = feats.where(is_test_event()).join(predictions, "event_id")
     return test.agg(
         F.avg(F.abs(F.log1p("predicted") - F.col("y"))).alias("model_mae"),
-        F.avg(F.abs(F.col("m") - F.col("y"))).alias("median_mae"),
+        F.avg(F.abs(F.lit(median) - F.col("y"))).alias("median_mae"),
         F.count(F.lit(1)).alias("test_events"),
     )
 
@@ -119,17 +128,15 @@ def keyword_attendance_imputation(
     median over the city's own keywords (``city``); else the overall median
     (``global``). Medians are approximate (rank error under 1/10000).
     """
+    checkpoint_root(attendance.sparkSession)
+    attendance = attendance.checkpoint(eager=True)  # read four times below
     missing = known_city_keywords.join(attendance, ["cityid", "keyword"], "left_anti")
     by_kw = attendance.groupBy("keyword").agg(
         F.percentile_approx("attendance", 0.5, 10000).alias("kw_med"), F.count(F.lit(1)).alias("kw_cities")
     )
     by_city = attendance.groupBy("cityid").agg(F.percentile_approx("attendance", 0.5, 10000).alias("city_med"))
-    overall = attendance.agg(F.percentile_approx("attendance", 0.5, 10000).alias("all_med"))
-    est = (
-        missing.join(by_kw, "keyword", "left")
-        .join(by_city, "cityid", "left")
-        .crossJoin(F.broadcast(overall))
-    )
+    overall = _median(attendance, "attendance")
+    est = missing.join(by_kw, "keyword", "left").join(by_city, "cityid", "left")
     basis = (
         F.when(F.col("kw_med").isNotNull(), "keyword")
         .when(F.col("city_med").isNotNull(), "city")
@@ -138,7 +145,7 @@ def keyword_attendance_imputation(
     return est.select(
         "cityid",
         "keyword",
-        F.coalesce("kw_med", "city_med", "all_med").cast("bigint").alias("estimated_attendance"),
+        F.coalesce("kw_med", "city_med", F.lit(overall)).cast("bigint").alias("estimated_attendance"),
         basis.alias("basis"),
         F.coalesce("kw_cities", F.lit(0)).alias("supporting_cities"),
     )
