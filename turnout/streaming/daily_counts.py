@@ -87,9 +87,11 @@ class DailyActivityCounts:
             [(batch_id, wm)], "batch_id bigint, watermark_us bigint"
         ).write.mode("append").parquet(f"{self.base}/commits")
 
-    def finish(self, batch_id: int) -> None:
-        """Close every open date: the bounded input has ended."""
-        self.apply(self.spark.createDataFrame([], ACTIVITY_SCHEMA), batch_id, close_all=True)
+    def finish(self) -> None:
+        """Close every open date: the bounded input has ended (after the stream stopped)."""
+        last, _ = self._last_commit(2**62)
+        next_id = 0 if last is None else last + 1
+        self.apply(self.spark.createDataFrame([], ACTIVITY_SCHEMA), next_id, close_all=True)
 
     def counts(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.base}/closed").select("date", "row_count", "city_count")

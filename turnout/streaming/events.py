@@ -35,19 +35,15 @@ class EventTable:
         df = read_if_exists(self.spark, self.path)
         return None if df is None else df.select(*ev.EVENT_COLUMNS)
 
-    def merge(self, fetches: DataFrame) -> DataFrame:
-        """Merge ``fetches`` in; returns the affected venues (old and new place ids)."""
+    def merge(self, fetches: DataFrame) -> None:
+        """Merge ``fetches`` into the table; replaying the same fetches changes nothing."""
         fetches = fetches.select(*ev.EVENT_COLUMNS)
         stored = self.current()
-        ids = fetches.select("event_id").distinct()
         if stored is None:
             updated = ev.merge_event_snapshots(fetches)
-            before = fetches.select("place_id")
         else:
-            previous = stored.join(ids, "event_id", "left_semi")
+            previous = stored.join(fetches.select("event_id").distinct(), "event_id", "left_semi")
             updated = ev.merge_event_snapshots(fetches, previous)
-            before = previous.select("place_id").unionByName(fetches.select("place_id"))
-        touched = before.distinct().checkpoint(eager=True)
         upsert_partitions(
             self.spark,
             self.path,
@@ -56,7 +52,6 @@ class EventTable:
             "bucket",
             [*ev.EVENT_COLUMNS, "bucket"],
         )
-        return touched
 
 
 def _event_source(spark: SparkSession, landing_path: str, files_per_trigger: int) -> DataFrame:
@@ -112,12 +107,24 @@ class KeywordAttendanceSink:
                 ["cityid", "keyword"], "bucket", self.COLUMNS,
             )
 
-    def apply(self, fetches: DataFrame) -> None:
-        touched_places = self.events.merge(fetches)
+    def apply(self, fetches: DataFrame, batch_id: int) -> None:
+        # The venues a batch touches are recorded under its id before the event
+        # merge, so a replay after a failure recomputes the same pairs even
+        # though the merge has already moved events away from their old venues.
+        touched_path = f"{self.path}_touched/batch_id={batch_id}"
+        touched_places = read_if_exists(self.spark, touched_path)
+        if touched_places is None:
+            stored = self.events.current()
+            ids = fetches.select("event_id").distinct()
+            before = fetches.select("place_id")
+            if stored is not None:
+                before = before.unionByName(stored.join(ids, "event_id", "left_semi").select("place_id"))
+            before.distinct().write.mode("overwrite").parquet(touched_path)
+            touched_places = self.spark.read.parquet(touched_path)
+        self.events.merge(fetches)
         pairs = self.kept.join(touched_places, "place_id", "left_semi").select("cityid", "keyword").distinct()
         venues = self.kept.join(pairs, ["cityid", "keyword"], "left_semi")
-        current = self.events.current()
-        fresh = ev.keyword_attendance(venues, current)
+        fresh = ev.keyword_attendance(venues, self.events.current())
         upsert_partitions(
             self.spark, self.path, _with_bucket(fresh, "cityid", KEYWORD_BUCKETS),
             ["cityid", "keyword"], "bucket", self.COLUMNS,
@@ -137,7 +144,7 @@ def start_keyword_attendance_stream(
     sink.initialise()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sink.apply(batch)
+        sink.apply(batch, batch_id)
 
     return (
         _event_source(spark, landing_path, files_per_trigger)
