@@ -28,7 +28,8 @@ def test_job_writes_once_and_reads_tsv_dictionaries_by_name(spark, folder):
     work = tempfile.mkdtemp(prefix="turnout-job-")
     tags = os.path.join(work, "tags.tsv")
     cities = os.path.join(work, "cities.tsv")
-    # Extra and reordered columns; the later line of id 1 wins.
+    # Dictionary lines made up for the test, with extra and reordered columns;
+    # the later line of id 1 wins.
     _tsv(tags, ["Status", "Keyword Value", "ID", "Match"], [("x", "cars,tv", 1, "a"), ("x", "mobile,,iphone", 2, "b"), ("y", "Cars,accessories", 1, "c")])
     _tsv(cities, ["Area", "City", "Extra", "Id", "Longitude", "Latitude"], [(783.8, " New York", "e", 1, -73.9385, 40.6643)])
     activity = os.path.join(work, "activity")

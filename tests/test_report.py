@@ -13,6 +13,7 @@ T0 = dt.datetime(2013, 6, 11, 0, 0)
 
 
 def _report(spark, activity_rows, attendance_rows, tags=None, known=(1,)):
+    # Tags, activity and attendance below are made up for the test.
     tags = tags or [(1, "cars,accessories", 1), (2, "mobile,iphone", 2)]
     tag_df = spark.createDataFrame(tags, "id long, keywords string, line_no long")
     clean = dic.clean_tag_keywords(dic.load_tags(tag_df))

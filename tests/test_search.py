@@ -13,6 +13,7 @@ VENUE_SCHEMA = "place_id long, name string, category string, latitude double, lo
 
 
 def _cities():
+    # Cities made up for the test, placed on the hard cases of the grid.
     return [
         (1, "Mid", "AA", 40.0, -74.0, 783.8),          # 27 km
         (2, "East edge", "BB", 10.0, 179.95, 900.0),   # circle crosses +180
@@ -26,6 +27,7 @@ def _cities():
 
 
 def _venues(seed=7, n=3000):
+    # Venues made up for the test: random positions around the cities above.
     rnd = random.Random(seed)
     words = ["Car Hall", "car park", "CARPET store", "Jazz Bar", "Café Noir", "Straße Eck", "the hall", None]
     rows = []

@@ -106,6 +106,8 @@ def report_keyword_rows(report: DataFrame) -> DataFrame:
 def named_report(report: DataFrame, current_cities: DataFrame) -> DataFrame:
     """The report with city name and state; both null for unknown cities."""
     names = current_cities.select(F.col("id").alias("cityid"), F.col("name").alias("city_name"), "state")
+    # The city dictionary is one table for the whole data set (about 20,000 rows at
+    # most), so its three columns are broadcast instead of shuffling the report.
     return report.join(F.broadcast(names), "cityid", "left").select(
         "cityid", "city_name", "state", "date", "total_attendance", "attendance"
     )
