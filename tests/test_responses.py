@@ -119,3 +119,9 @@ def test_place_request_centre_is_shortest_text(spark):
     assert got[1] == {"type": "place", "q": "car", "center": "51.85,-179.95", "distance": "10000", "limit": "50"}
     assert got[2]["center"] == "0.30000000000000004,10.0"
     assert 3 not in got
+
+
+def test_event_requests_with_time_range(spark):
+    chunks = spark.createDataFrame([(1, "k", 0, [5, 6])], "cityid int, keyword string, chunk_no int, place_ids array<long>")
+    p = rq.event_requests(chunks, 1370476800, 1370908799).first()["params"]
+    assert p == {"ids": "5,6", "fields": rq.EVENT_FIELDS, "since": "2013-06-06T00:00:00Z", "until": "2013-06-10T23:59:59Z"}

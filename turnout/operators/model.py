@@ -33,7 +33,7 @@ def event_features(events: DataFrame, venues: DataFrame) -> DataFrame:
     e = with_event_time(events).where(
         F.col("attending_count").isNotNull() & F.col("start_instant").isNotNull()
     )
-    local = F.to_timestamp(F.substring("start_time", 1, 19), "yyyy-MM-dd'T'HH:mm:ss")
+    local = F.to_timestamp_ntz(F.substring("start_time", 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     return e.join(venues.select("place_id", "category"), "place_id", "left").select(
         "event_id",
         "place_id",

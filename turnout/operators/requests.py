@@ -65,19 +65,34 @@ def chunk_place_ids(kept: DataFrame, size: int = 50) -> DataFrame:
     )
 
 
-def event_requests(chunks: DataFrame) -> DataFrame:
-    """One event request per chunk: comma-joined venue ids and the event fields."""
-    return chunks.select(
-        "cityid",
-        "keyword",
-        "chunk_no",
-        F.create_map(
-            F.lit("ids"), F.array_join(F.col("place_ids").cast("array<string>"), ","),
-            F.lit("fields"), F.lit(EVENT_FIELDS),
-        ).alias("params"),
+def _iso_instant(epoch_seconds: int) -> F.Column:
+    """An epoch second as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC, independent of the session time zone."""
+    return F.date_format(
+        # Local wall time of the session, then converted from the session zone to UTC.
+        F.convert_timezone(
+            F.current_timezone(), F.lit("UTC"), F.timestamp_seconds(F.lit(epoch_seconds)).cast("timestamp_ntz")
+        ),
+        "yyyy-MM-dd'T'HH:mm:ss'Z'",
     )
 
 
+def event_requests(chunks: DataFrame, since: int | None = None, until: int | None = None) -> DataFrame:
+    """One event request per chunk: comma-joined venue ids and the event fields.
+
+    With ``since``/``until`` (epoch seconds) the request also restricts events to
+    that time range, written as UTC instants.
+    """
+    entries = [
+        F.lit("ids"), F.array_join(F.col("place_ids").cast("array<string>"), ","),
+        F.lit("fields"), F.lit(EVENT_FIELDS),
+    ]
+    if since is not None:
+        entries += [F.lit("since"), _iso_instant(since)]
+    if until is not None:
+        entries += [F.lit("until"), _iso_instant(until)]
+    return chunks.select("cityid", "keyword", "chunk_no", F.create_map(*entries).alias("params"))
+
+
 def assign_batches(place_reqs: DataFrame, event_reqs: DataFrame, batch_size: int = 50) -> DataFrame:
     """Pack each city's requests of one kind into batches of ``batch_size``, a slot per request.
 
