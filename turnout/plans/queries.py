@@ -465,6 +465,7 @@ def incremental_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
         d.current_places.checkpoint(eager=True),
         d.current_events.checkpoint(eager=True),
         f"{base}/report",
+        lookup_path=f"{base}/lookup",
     )
     job = IncrementalReport(merger, d.activity, f"{base}/progress")
     first, last = d.activity.agg(F.min(arrival_day()), F.max(arrival_day())).first()
