@@ -39,12 +39,25 @@ def norm(v):
     return v
 
 
+def _map_pairs(v):
+    return None if v is None else ("map", tuple(sorted((k, norm(x)) for k, x in v.items())))
+
+
 def spark_rows(df) -> Counter:
-    return Counter(norm(tuple(r)) for r in df.collect())
+    """Rows as plain values; top-level maps become sorted (key, value) pairs."""
+    maps = {i for i, f in enumerate(df.schema.fields) if f.dataType.typeName() == "map"}
+    return Counter(
+        tuple(_map_pairs(v) if i in maps else norm(v) for i, v in enumerate(r)) for r in df.collect()
+    )
 
 
 def duck_rows(con, sql: str) -> Counter:
-    return Counter(norm(tuple(r)) for r in con.execute(sql).fetchall())
+    """Rows as plain values; top-level MAP columns become sorted (key, value) pairs."""
+    cur = con.execute(sql)
+    maps = {i for i, d in enumerate(cur.description) if str(d[1]).upper().startswith("MAP")}
+    return Counter(
+        tuple(_map_pairs(v) if i in maps else norm(v) for i, v in enumerate(r)) for r in cur.fetchall()
+    )
 
 
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
