@@ -5,7 +5,6 @@ import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from turnout.plans import jobs, queries
 from turnout.plans.data import AttendanceData

@@ -1,6 +1,5 @@
 """The grid-and-trigram venue search against a brute-force search over generated rows."""
 
-import math
 import random
 
 from pyspark.sql import functions as F

@@ -11,7 +11,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators import activity as act
 from turnout.operators import dictionaries as dic
 from turnout.operators import events as ev
 from turnout.operators import places as pl

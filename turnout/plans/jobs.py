@@ -24,7 +24,6 @@ from turnout.operators import dictionaries as dic
 from turnout.operators import events as ev
 from turnout.operators import places as pl
 from turnout.operators import responses as rs
-from turnout.operators.activity import city_keywords_from
 from turnout.operators.placeholder import placeholder_attendance
 from turnout.operators.report import ReportInputs, build_report
 from turnout.sources import read_activity, read_cities_file, read_tags_file, write_new_table
