@@ -40,110 +40,134 @@ def _data(spark: SparkSession, folder: str) -> AttendanceData:
 
 # --- dictionaries -----------------------------------------------------------
 def load_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Current tag dictionary: one keyword string per tag id, the latest line winning."""
     return _data(spark, folder).current_tags
 
 
 def load_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Current city dictionary: one row per city id, the latest line winning."""
     return _data(spark, folder).current_cities
 
 
 def search_radius(spark: SparkSession, folder: str) -> DataFrame:
+    """Search distance in metres per city, from the square root of its area."""
     return dic.search_radius(_data(spark, folder).current_cities)
 
 
 def split_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dictionary line's keyword string split on commas, before filtering."""
     return dic.split_tag_lines(_data(spark, folder).tags)
 
 
 def clean_tag_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current tag id, the keywords that pass the validity rule."""
     return _data(spark, folder).clean_tags
 
 
 def dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag ids defined on several lines, and whether the redefinition changes them."""
     return dic.dictionary_conflicts(_data(spark, folder).tags)
 
 
 # --- activity -----------------------------------------------------------------
 def resolve_duplicate_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity rows of one city and date adopt the latest-arrived row's tag ids."""
     return act.resolve_duplicate_dates(_data(spark, folder).activity)
 
 
 def row_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Per activity row, the clean, distinct, sorted keywords of its own tag ids."""
     d = _data(spark, folder)
     return act.row_keywords(d.activity, d.clean_tags)
 
 
 def city_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct keywords per city over all its dates, each looked up once downstream."""
     return _data(spark, folder).city_keywords
 
 
 def join_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity exploded to one row per tag id with its current keyword string."""
     d = _data(spark, folder)
     return act.join_tags(d.activity, d.current_tags)
 
 
 def unknown_tag_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag ids used by activity but missing from the dictionary, with usage counts."""
     d = _data(spark, folder)
     return act.unknown_tag_ids(d.activity, d.tags)
 
 
 def unknown_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """City ids in activity that the city dictionary lacks."""
     d = _data(spark, folder)
     return act.unknown_cities(d.activity, d.cities)
 
 
 def tag_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity rows and cities referencing each dictionary tag."""
     d = _data(spark, folder)
     return act.tag_usage(d.activity, d.tags)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, rows loaded more than two days after their date ended."""
     return act.late_arrivals(_data(spark, folder).activity)
 
 
 # --- venues -----------------------------------------------------------------
 def current_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Current venue directory: the latest fetch of each venue."""
     return _data(spark, folder).current_places
 
 
 def place_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Venues landed with differing names or coordinates."""
     return pl.place_conflicts(_data(spark, folder).places)
 
 
 def search_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Venues matching each known city keyword by name within the city's radius."""
     return _data(spark, folder).matches
 
 
 def top_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 nearest matching venues per city keyword."""
     return _data(spark, folder).kept_places
 
 
 def keyword_place_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Venues matched in range and kept by the cap, per city keyword."""
     d = _data(spark, folder)
     return pl.keyword_place_counts(d.known_city_keywords, d.matches, PLACE_LIMIT)
 
 
 # --- events -----------------------------------------------------------------
 def merge_event_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Current events: the newest fetch of each event."""
     return _data(spark, folder).current_events
 
 
 def event_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Local day and exact start instant of every current event."""
     return ev.with_event_time(_data(spark, folder).current_events).select("event_id", "day", "start_instant")
 
 
 def filter_event_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Current events starting within the configured time range."""
     return ev.filter_event_range(_data(spark, folder).current_events, RANGE_LO, RANGE_HI).select(
         "event_id", "place_id", "attending_count", "start_time", "day"
     )
 
 
 def join_place_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events at each kept venue of each city keyword."""
     d = _data(spark, folder)
     return ev.join_place_events(d.kept_places, d.current_events)
 
 
 def keyword_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance per city keyword over the events of its kept venues."""
     return _data(spark, folder).keyword_attendance
 
 
@@ -156,88 +180,108 @@ def daily_attendance_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def venue_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 10 venues per city by event attendance, among venues in range."""
     d = _data(spark, folder)
     return ev.venue_leaderboard(d.city_venues, d.current_events)
 
 
 def city_daily_event_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance and events per city and local event day, venues in range."""
     d = _data(spark, folder)
     return ev.city_daily_event_attendance(d.city_venues, d.current_events)
 
 
 def category_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Venues and attendance per city and venue category, venues in range."""
     d = _data(spark, folder)
     return ev.category_attendance(d.city_venues, d.current_places, d.current_events)
 
 
 def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Venues referenced by current events but missing from the directory."""
     d = _data(spark, folder)
     return ev.orphan_events(d.current_events, d.places)
 
 
 def event_count_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """First and latest attendance of events fetched more than once."""
     return ev.event_count_changes(_data(spark, folder).place_events)
 
 
 def placeholder_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded stand-in attendance per known city keyword."""
     return _data(spark, folder).placeholder_attendance
 
 
 # --- requests and responses ---------------------------------------------------
 def place_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One place-search request per searchable city keyword."""
     return _data(spark, folder).place_requests
 
 
 def chunk_place_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept venue ids per city keyword in chunks of 50, for event requests."""
     return _data(spark, folder).chunks
 
 
 def event_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One event request per chunk of venue ids."""
     return rq.event_requests(_data(spark, folder).chunks)
 
 
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests packed into batches of 50 per city and kind, with slots."""
     d = _data(spark, folder)
     return rq.assign_batches(d.place_requests, rq.event_requests(d.chunks), 50)
 
 
 def resolve_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Bodies to use per landed batch after retry resolution."""
     return _data(spark, folder).resolved_responses
 
 
 def retries_owed(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged batches whose second attempt never landed."""
     return rs.retries_owed(_data(spark, folder).api_responses)
 
 
 def batch_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches executed, retried and owing a retry per city and kind."""
     return rs.batch_stats(_data(spark, folder).api_responses)
 
 
 def pair_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each resolved body paired with the request at its batch position."""
     return _data(spark, folder).paired_responses
 
 
 def parse_place_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue ids read from place-search bodies, with a parse status."""
     return rs.parse_place_ids(_data(spark, folder).paired_responses)
 
 
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per event in the event bodies."""
     return rs.parse_events(_data(spark, folder).paired_responses)
 
 
 def filter_places_with_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Venues in event bodies that carry events, with their counts."""
     return rs.filter_places_with_events(_data(spark, folder).paired_responses)
 
 
 def response_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance summed inside each event body, with a parse status."""
     return _data(spark, folder).body_attendance
 
 
 def response_keyword_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance per city keyword from the landed event bodies."""
     return _data(spark, folder).response_keyword_attendance
 
 
 def response_status_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Paired bodies by request kind and parse status."""
     d = _data(spark, folder)
     return rs.response_status_report(rs.parse_place_ids(d.paired_responses), d.body_attendance)
 
@@ -260,30 +304,36 @@ def attendance_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_keyword_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The report exploded to one row per activity row and keyword, with rank."""
     return rp.report_keyword_rows(_data(spark, folder).table_report)
 
 
 def named_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report with city name and state."""
     d = _data(spark, folder)
     return rp.named_report(d.table_report, d.current_cities)
 
 
 def top_keywords_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten keywords with the highest attendance per known city."""
     d = _data(spark, folder)
     return kw.top_keywords_per_city(d.known_city_keywords, d.keyword_attendance, 10)
 
 
 def keyword_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates and attendance per city keyword."""
     d = _data(spark, folder)
     return kw.keyword_reach(d.report_inputs, d.keyword_attendance, d.known_cities)
 
 
 def keyword_national_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities, rows and summed attendance per keyword."""
     d = _data(spark, folder)
     return kw.keyword_national_summary(d.report_inputs, d.keyword_attendance, d.known_cities)
 
 
 def weekly_keyword_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities and rows mentioning each keyword per Monday-based week."""
     return kw.weekly_keyword_trend(_data(spark, folder).report_inputs)
 
 
@@ -408,14 +458,17 @@ def bad_start_times(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- sketches, graph and models -----------------------------------------------
 def approx_distinct_tags_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct tag ids per city (HLL sketch)."""
     return sk.approx_distinct_tags_per_city(_data(spark, folder).activity)
 
 
 def approx_distinct_keywords_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct clean keywords per city (HLL sketch)."""
     return sk.approx_distinct_keywords_per_city(_data(spark, folder).report_inputs.city_tag_keywords)
 
 
 def approx_event_attendance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate attendance quantiles per event day."""
     return sk.approx_event_attendance_quantiles(_data(spark, folder).current_events)
 
 
@@ -423,10 +476,12 @@ TOP_KEYWORDS = 20
 
 
 def approx_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 keywords mentioned by the most activity rows."""
     return sk.top_keywords(kw.keyword_row_counts(_data(spark, folder).report_inputs), TOP_KEYWORDS)
 
 
 def keyword_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword clusters linked by sharing a tag, transitively."""
     nodes, edges = cc.list_edges(_data(spark, folder).clean_tags)
     return cc.connected_components(nodes, edges).select(
         F.col("node").alias("keyword"), "component", "size"
@@ -434,11 +489,13 @@ def keyword_cooccurrence_components(spark: SparkSession, folder: str) -> DataFra
 
 
 def event_attendance_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted attendance of held-out events from venue and timing."""
     d = _data(spark, folder)
     return md.event_attendance_model(d.current_events, d.current_places)
 
 
 def keyword_attendance_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated attendance for known-city keywords without a venue."""
     d = _data(spark, folder)
     return md.keyword_attendance_imputation(d.known_city_keywords, d.keyword_attendance)
 
