@@ -40,8 +40,8 @@ def resolved_keys(activity: DataFrame) -> DataFrame:
 
 
 def key_tags(keys: DataFrame) -> DataFrame:
-    """(cityid, date, tag_id) for each distinct known-or-unknown tag id of each key."""
-    return keys.select("cityid", "date", F.explode(F.array_distinct("tagids")).alias("tag_id")).where(
+    """(cityid, date, n, tag_id) for each distinct known-or-unknown tag id of each key."""
+    return keys.select("cityid", "date", "n", F.explode(F.array_distinct("tagids")).alias("tag_id")).where(
         F.col("tag_id").isNotNull()
     )
 
@@ -67,13 +67,6 @@ def city_keywords(activity: DataFrame, clean_tags: DataFrame) -> DataFrame:
     return city_keywords_from(city_tag_keywords(key_tags(resolved_keys(activity)), clean_tags))
 
 
-def key_keywords(keys: DataFrame, clean_tags: DataFrame) -> DataFrame:
-    """(cityid, date, keyword) distinct, for resolved keys."""
-    kt = key_tags(keys)
-    ctk = city_tag_keywords(kt, clean_tags)
-    return kt.join(ctk, ["cityid", "tag_id"]).select("cityid", "date", "keyword").distinct()
-
-
 def _city_tag_lookup(exploded: DataFrame, lookup: DataFrame, value_cols: list[str]) -> DataFrame:
     """Per distinct (cityid, tag_id) of ``exploded``, the ``lookup`` (tag_id, values...) row.
 

@@ -34,7 +34,7 @@ def keyword_reach(inputs: ReportInputs, attendance: DataFrame, known_cities: Dat
 
 def _keyword_rows(inputs: ReportInputs) -> DataFrame:
     """(cityid, date, keyword, n): each key's keywords with the key's activity row count."""
-    return inputs.key_keywords().join(inputs.keys.select("cityid", "date", "n"), ["cityid", "date"])
+    return inputs.key_keywords()
 
 
 def keyword_national_summary(inputs: ReportInputs, attendance: DataFrame, known_cities: DataFrame) -> DataFrame:

@@ -55,10 +55,10 @@ class ReportInputs:
         self.city_keywords = city_keywords_from(self.city_tag_keywords)
 
     def key_keywords(self) -> DataFrame:
-        """(cityid, date, keyword) pairs, distinct."""
+        """(cityid, date, keyword, n): each key's distinct keywords with the key's activity row count."""
         return (
             self.key_tags.join(self.city_tag_keywords, ["cityid", "tag_id"])
-            .select("cityid", "date", "keyword")
+            .select("cityid", "date", "keyword", "n")
             .distinct()
         )
 
