@@ -111,3 +111,21 @@ def test_model_predicts_every_held_out_event(spark, folder):
     # The allowed features carry little signal in these tables; the model must at
     # least stay within 1% of the median baseline.
     assert q["model_mae"] <= 1.01 * q["median_mae"]
+
+
+def test_imputation_covers_exactly_the_keywords_without_venues(spark, folder):
+    d = AttendanceData(spark, folder)
+    att = {(r[0], r[1]): r[2] for r in d.keyword_attendance.collect()}
+    known = {(r[0], r[1]) for r in d.known_city_keywords.collect()}
+    got = {(r["cityid"], r["keyword"]): (r["estimated_attendance"], r["basis"]) for r in
+           queries.keyword_attendance_imputation(spark, folder).collect()}
+    assert set(got) == known - set(att)
+    by_kw = defaultdict(list)
+    for (_, k), v in att.items():
+        by_kw[k].append(v)
+    for (c, k), (est, basis) in got.items():
+        if k in by_kw:
+            vs = sorted(by_kw[k])
+            assert basis == "keyword" and est == vs[math.ceil(0.5 * len(vs)) - 1]
+        else:
+            assert basis in ("city", "global") and est >= 0
