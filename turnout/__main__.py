@@ -1,4 +1,4 @@
-"""Command line for the attendance job (``spark-submit -m turnout`` or ``python -m turnout``)."""
+"""Command line for the attendance job (``python -m turnout`` or ``spark-submit turnout/__main__.py``)."""
 
 from __future__ import annotations
 
