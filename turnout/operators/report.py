@@ -46,10 +46,20 @@ def ranked_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 class ReportInputs:
-    """The per-key keyword structures shared by the report and the keyword lookups."""
+    """The per-key keyword structures shared by the report and the keyword lookups.
 
-    def __init__(self, activity: DataFrame, clean_tags: DataFrame):
+    ``row_counts``, when given, sets how many report rows each key expands to
+    instead of the key's activity rows: a number for every key (1 for a table
+    keyed by (cityid, date)) or a (cityid, date, n) frame (the sampled rows of a
+    sample).
+    """
+
+    def __init__(self, activity: DataFrame, clean_tags: DataFrame, row_counts: DataFrame | int | None = None):
         self.keys = resolved_keys(activity)
+        if isinstance(row_counts, int):
+            self.keys = self.keys.withColumn("n", F.lit(row_counts).cast("bigint"))
+        elif row_counts is not None:
+            self.keys = self.keys.drop("n").join(row_counts.select("cityid", "date", "n"), ["cityid", "date"])
         self.key_tags = key_tags(self.keys)
         self.city_tag_keywords = city_tag_keywords(self.key_tags, clean_tags)
         self.city_keywords = city_keywords_from(self.city_tag_keywords)

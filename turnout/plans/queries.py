@@ -425,9 +425,8 @@ def sampled_report(spark: SparkSession, folder: str) -> DataFrame:
     picked = d.activity.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
     keys = picked.groupBy("cityid", "date").agg(F.count(F.lit(1)).alias("n"))
     groups = d.activity.join(keys.select("cityid", "date"), ["cityid", "date"], "left_semi")
-    inputs = rp.ReportInputs(groups, d.clean_tags)
     # The sampled keys keep their own multiplicity, not that of the whole group.
-    inputs.keys = inputs.keys.drop("n").join(keys, ["cityid", "date"])
+    inputs = rp.ReportInputs(groups, d.clean_tags, row_counts=keys)
     candidates = inputs.city_keywords.join(d.known_cities, "cityid", "left_semi")
     kept = pl.top_places(pl.search_places(candidates, d.current_cities, d.current_places), PLACE_LIMIT)
     attendance = ev.keyword_attendance(kept, d.current_events)
