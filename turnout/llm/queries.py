@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnout.sources.scratch import scratch_path
 
-from . import byte_bpe, packing, token_counts, token_files
+from . import byte_bpe, language, ngram_join, packing, quality, secrets, token_counts, token_files
 from .tokens import tokenizer_file
 
 #: Ids that end a document in the written and in the packed corpus.
@@ -55,3 +55,48 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place every piece of every document in a training sequence of at most 2048 tokens."""
     docs = table(spark, folder, "documents")
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=PACKED_END_ID).drop("ids")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Content counts, likelihood ratio against trusted text and verdict of every document."""
+    return quality.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document from its text, its declared language and its source's prior."""
+    docs = table(spark, folder, "documents")
+    return language.identify_languages(
+        docs, model=language.fit_text_model(docs), declared=F.col("lang"), host=F.col("source")
+    )
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page from its text, markup, address and host's prior."""
+    text = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>", " "), "<[^>]*>", " ")
+    pages = table(spark, folder, "pages").select("page_id", "url", language.markup_language(F.col("html")).alias("lang"), text.alias("text"))
+    found = language.identify_languages(
+        pages,
+        model=language.fit_text_model(pages),
+        declared=F.col("lang"),
+        address=F.col("url"),
+        host=F.try_parse_url("url", F.lit("HOST")),
+        id_col="page_id",
+    )
+    return found.withColumnRenamed("doc_id", "page_id")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, digest of the patterns' spans, and all spans."""
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+    spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
+    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{secrets.KINDS[k]}") for k in range(3)]
+    base = secrets.span_text(F.filter(spans, lambda s: s["kind"] < 3))
+    n_live = F.size(F.filter(spans, lambda s: s["live"])).cast("bigint")
+    return found.select(
+        "doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.span_text(spans).alias("spans"), n_live.alias("n_live")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their five-word shingles."""
+    return ngram_join.join_similar(table(spark, folder, "documents"))
