@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnout.sources.scratch import scratch_path
 
-from . import byte_bpe, language, ngram_join, packing, quality, secrets, token_counts, token_files
+from . import byte_bpe, chat, language, ngram_join, packing, quality, secrets, token_counts, token_files, vector_join
 from .tokens import tokenizer_file
 
 #: Ids that end a document in the written and in the packed corpus.
@@ -100,3 +100,23 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word shingles."""
     return ngram_join.join_similar(table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors of one label with a cosine of at least 0.98."""
+    return vector_join.join_vectors(table(spark, folder, "embeddings"))
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training, read the result back, and give digests of turns and learned text."""
+    read = chat.read_conversations(chat.format_conversations(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "in_order",
+    )
