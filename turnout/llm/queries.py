@@ -89,7 +89,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by pattern, digest of the patterns' spans, and all spans."""
     found = secrets.find_secrets(table(spark, folder, "documents"))
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{secrets.KINDS[k]}") for k in range(3)]
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{name}")
+        for k, name in enumerate(secrets.KINDS[:3])
+    ]
     base = secrets.span_text(F.filter(spans, lambda s: s["kind"] < 3))
     n_live = F.size(F.filter(spans, lambda s: s["live"])).cast("bigint")
     return found.select(
