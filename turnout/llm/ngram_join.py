@@ -37,8 +37,8 @@ from .shingles import mix, shingle_sets
 #: Frequencies are told apart up to this one; a shingle in as many documents of one batch is marked there.
 FREQUENT = 255
 LOW48 = np.uint64((1 << 48) - 1)
-#: Key ranges of the suffix filter.
-RANGES = 4
+#: The suffix filter compares, range by range of keys, whether two sets hold an even or odd number: one bit each in so many 64-bit words.
+RANGE_WORDS = 8
 
 PACKED = "bucket int, docs binary, sizes binary, keys binary, ranks binary"
 
@@ -172,7 +172,8 @@ def shared_shingles(docs: DataFrame, percent: int) -> DataFrame:
                 with np.errstate(over="ignore"):
                     row["set_key"] = int(mix(items).sum(dtype=np.uint64).view(np.int64)) if len(items) == n else None
                 row["items"] = items.view(np.int64)
-                row["parts"] = np.bincount((items & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
+                odd = np.bincount((items % np.uint64(64 * RANGE_WORDS)).astype(np.int64), minlength=64 * RANGE_WORDS) & 1
+                row["odd"] = np.packbits(odd.astype(bool)).view(np.int64)
             rows.append(row)
             if len(rows) == 2000:
                 yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SETS)
@@ -182,12 +183,12 @@ def shared_shingles(docs: DataFrame, percent: int) -> DataFrame:
 
     packed = docs.select("doc_id", "text").mapInArrow(pack, PACKED).repartition(n_tasks, "bucket")
     counted = packed.mapInArrow(count, PACKED).repartition(n_tasks, "bucket")
-    return counted.mapInArrow(order, "doc_id bigint, n bigint, set_key bigint, items array<bigint>, parts array<int>")
+    return counted.mapInArrow(order, "doc_id bigint, n bigint, set_key bigint, items array<bigint>, odd array<bigint>")
 
 
 _ARROW_SETS = pa.schema(
     [("doc_id", pa.int64()), ("n", pa.int64()), ("set_key", pa.int64())]
-    + [("items", pa.list_(pa.int64())), ("parts", pa.list_(pa.int32()))]
+    + [("items", pa.list_(pa.int64())), ("odd", pa.list_(pa.int64()))]
 )
 
 
@@ -230,9 +231,9 @@ def join_similar(docs: DataFrame, *, percent: int = 80, id_col: str = "doc_id",
 
     alone = (F.col("n") - F.size("items")).cast("int")  # shingles that no other document has: they come first
     prefix = F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1 - alone
-    parts = [F.get("parts", F.lit(k)).alias(f"part{k}") for k in range(RANGES)]
-    described = single.select("doc_id", "n", alone.alias("alone"), *parts, F.slice("items", F.lit(1), prefix).alias("prefix"))
-    columns = ["doc_id", "n", "alone", *[f"part{k}" for k in range(RANGES)]]
+    odd = [F.get("odd", F.lit(k)).alias(f"odd{k}") for k in range(RANGE_WORDS)]
+    described = single.select("doc_id", "n", alone.alias("alone"), *odd, F.slice("items", F.lit(1), prefix).alias("prefix"))
+    columns = ["doc_id", "n", "alone", *[f"odd{k}" for k in range(RANGE_WORDS)]]
     postings = stored(
         described.where(F.size("prefix") > 0).select(*columns, F.posexplode("prefix").alias("i", "shingle")), "postings"
     )
@@ -270,7 +271,9 @@ def possible(pairs: DataFrame, percent: int) -> DataFrame:
     # Shared shingles stand before this one, here, or after it; i counts from the first shared one.
     after = F.least(x("n") - x("alone") - x("i"), y("n") - y("alone") - y("i"))
     positional = F.least(x("i"), y("i")) + after >= least
-    suffix = sum((F.least(x(f"part{k}"), y(f"part{k}")) for k in range(1, RANGES)), F.least(x("part0"), y("part0"))) >= least
+    # A range that is odd in one set only holds a shingle that the other set lacks.
+    lacking = sum((F.bit_count(x(c).bitwiseXOR(y(c))) for c in (f"odd{k}" for k in range(RANGE_WORDS))), x("alone") + y("alone"))
+    suffix = x("n") + y("n") - lacking >= 2 * least
     passed = pairs.where((x("doc_id") != y("doc_id")) & length & positional & suffix)
     ends = F.least(x("doc_id"), y("doc_id")).alias("a"), F.greatest(x("doc_id"), y("doc_id")).alias("b")
     return passed.select(*ends).distinct()
