@@ -1,5 +1,6 @@
 """The batch job's settings, sinks and plans, and the incremental table."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from turnout.plans import jobs, queries
-from turnout.plans.data import AttendanceData
 from tests.helpers import spark_rows
 
 
@@ -29,11 +29,11 @@ def test_job_writes_once_and_reads_tsv_dictionaries_by_name(spark, folder):
     cities = os.path.join(work, "cities.tsv")
     # Dictionary lines made up for the test, with extra and reordered columns;
     # the later line of id 1 wins.
-    _tsv(tags, ["Status", "Keyword Value", "ID", "Match"], [("x", "cars,tv", 1, "a"), ("x", "mobile,,iphone", 2, "b"), ("y", "Cars,accessories", 1, "c")])
-    _tsv(cities, ["Area", "City", "Extra", "Id", "Longitude", "Latitude"], [(783.8, " New York", "e", 1, -73.9385, 40.6643)])
+    _tsv(tags, ["Status", "Keyword Value", "ID", "Match"], [("x", "choir,tv", 1, "a"), ("x", "rowing,,regatta", 2, "b"), ("y", "Choir,organ", 1, "c")])
+    _tsv(cities, ["Area", "City", "Extra", "Id", "Longitude", "Latitude"], [(41.5, " Lower Weir", "e", 1, 3.25, 51.125)])
     activity = os.path.join(work, "activity")
     spark.createDataFrame(
-        [(1, 1370476800, [1]), (1, 1370649600, [1, 2]), (7, 1370649600, [2])], "cityid int, date int, tagids array<int>"
+        [(1, 1500000000, [1]), (1, 1500086400, [1, 2]), (7, 1500086400, [2])], "cityid int, date int, tagids array<int>"
     ).write.parquet(activity)
     out = os.path.join(work, "report")
     report = jobs.run_attendance_job(
@@ -41,8 +41,8 @@ def test_job_writes_once_and_reads_tsv_dictionaries_by_name(spark, folder):
     )
     assert report.columns == ["cityid", "date", "total_attendance", "attendance"]
     rows = {(r["cityid"], r["date"]): [p["keyword"] for p in r["attendance"]] for r in report.collect()}
-    assert sorted(rows[(1, 1370476800)]) == ["Cars", "accessories"]
-    assert sorted(rows[(1, 1370649600)]) == ["Cars", "accessories", "iphone", "mobile"]
+    assert sorted(rows[(1, 1500000000)]) == ["Choir", "organ"]
+    assert sorted(rows[(1, 1500086400)]) == ["Choir", "organ", "regatta", "rowing"]
     assert all(p["attendance"] == 0 for r in report.where("cityid = 7").collect() for p in r["attendance"])
     with pytest.raises(AnalysisException):
         jobs.run_attendance_job(
@@ -61,20 +61,59 @@ def test_flagship_plan_has_no_python_or_cartesian_product(spark, folder):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_incremental_table_equals_report_and_resumes(spark, folder):
+def test_incremental_table_equals_report(spark, folder):
     from turnout.plans.incremental import IncrementalReport, ReportMerger
     from turnout.sources import scratch_path
 
     got = spark_rows(queries.incremental_report_upsert(spark, folder))
     want = spark_rows(queries.attendance_report(spark, folder).distinct())
     assert got == want
-    d = AttendanceData(spark, folder)
+
+
+def test_merges_in_any_order_and_after_a_mid_day_stop(spark):
+    """Rows made up for the test: a late older row, tied arrivals, and a stop between two rows of one day."""
+    from turnout.plans.incremental import IncrementalReport, ReportMerger
+    from turnout.sources import scratch_path
+
+    tags = spark.createDataFrame([(1, "choir"), (2, "organ"), (3, "rowing")], "id long, keywords string")
+    city = spark.createDataFrame([(1, "a", None, 10.0, 10.0, 4.0)], "id int, name string, state string, latitude double, longitude double, area double")
+    at = lambda hour: dt.datetime(2020, 1, 2, hour)
+    venues = spark.createDataFrame([(5, "Organ hall", "c", 10.0, 10.0, at(0))], "place_id long, name string, category string, latitude double, longitude double, fetched_at timestamp")
+    events = spark.createDataFrame([(5, 50, "e", 7, "2020-01-02T10:00:00+0000", at(0))], "place_id long, event_id long, name string, attending_count long, start_time string, fetched_at timestamp")
+    schema = "cityid int, date int, tagids array<bigint>, loaded_at timestamp"
+    keywords = lambda m: {r["date"]: [tuple(p) for p in r["attendance"]] for r in m.table().collect()}
+
     base = scratch_path(spark, "resume")
-    merger = ReportMerger(spark, d.current_tags, d.current_cities, d.current_places, d.current_events, f"{base}/t")
-    job = IncrementalReport(merger, d.activity, f"{base}/p")
-    first = job.run()
-    assert job.run() == first  # nothing pending: no second merge
-    assert spark_rows(merger.table()) == want
+    merger = lambda name: ReportMerger(spark, tags, city, venues, events, f"{base}/{name}")
+    job = IncrementalReport(one := merger("one"), spark.createDataFrame([(1, 1, [1], at(9)), (1, 2, [1], at(9))], schema), f"{base}/p")
+    job.run()
+    # Later that day two more rows, one at the very instant that was merged last.
+    job.activity = spark.createDataFrame([(1, 1, [1], at(9)), (1, 2, [2], at(9)), (1, 3, [3], at(15))], schema)
+    job.run()
+    assert keywords(one) == {1: [("choir", 0)], 2: [("organ", 7)], 3: [("rowing", 0)]}
+
+    two = merger("two")
+    for row in [(1, 1, [2], at(12)), (1, 1, [1], at(8)), (1, 1, [2], at(12))]:  # the older row lands later
+        two.merge(spark.createDataFrame([row], schema))
+    assert keywords(two) == {1: [("organ", 7)]}
+
+
+def test_load_cities_columns(spark, folder):
+    assert queries.load_cities(spark, folder).columns == ["id", "name", "latitude", "longitude", "area"]
+
+
+def test_test_run_with_venue_tables(spark, folder):
+    shown = spark_rows(queries.attendance_report_test_run(spark, folder))
+    city = queries.attendance_report(spark, folder).where("cityid = 1").orderBy("date").limit(100)
+    assert shown == spark_rows(city)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, folder):
+    path = tempfile.mkdtemp(prefix="turnout-split-")
+    for name in ("tags", "cities", "places", "place_events", "activity"):
+        df = spark.read.parquet(f"{folder}/{name}.parquet")
+        (df.repartition(5) if name == "activity" else df).write.parquet(f"{path}/{name}.parquet")
+    assert spark_rows(queries.sampled_report(spark, path)) == spark_rows(queries.sampled_report(spark, folder))
 
 
 def test_sampled_report_rows_are_report_rows(spark):

@@ -2,19 +2,20 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from turnout.operators import dictionaries as dic
-from turnout.operators.report import ReportInputs, build_report, report_keyword_rows
+from turnout.operators.report import ReportInputs, build_dated_report, build_report, report_keyword_rows
 
 ACTIVITY = "cityid int, date int, tagids array<bigint>, loaded_at timestamp"
-T0 = dt.datetime(2013, 6, 11, 0, 0)
+T0 = dt.datetime(2019, 2, 3, 4, 5)
+
+#: Tags, attendance and activity are made up for these tests; expected lists are worked out by hand.
+TAGS = [(11, "opera,ballet,theatre", 1), (12, "rowing,theatre", 2)]
+HELD = [(1, "theatre", 12), (1, "opera", 12), (1, "rowing", 90), (1, "ballet", 3)]
+STAGE = (1, 27, [("opera", 12), ("theatre", 12), ("ballet", 3)])
+RIVER = (1, 102, [("rowing", 90), ("theatre", 12)])
 
 
-def _report(spark, activity_rows, attendance_rows, tags=None, known=(1,)):
-    # Tags, activity and attendance below are made up for the test.
-    tags = tags or [(1, "cars,accessories", 1), (2, "mobile,iphone", 2)]
+def _report(spark, activity_rows, attendance_rows, tags=TAGS, known=(1,)):
     tag_df = spark.createDataFrame(tags, "id long, keywords string, line_no long")
     clean = dic.clean_tag_keywords(dic.load_tags(tag_df))
     activity = spark.createDataFrame(activity_rows, ACTIVITY)
@@ -27,55 +28,46 @@ def _report(spark, activity_rows, attendance_rows, tags=None, known=(1,)):
     )
 
 
-FIXED = [(1, "accessories", 30), (1, "mobile", 30), (1, "cars", 10), (1, "iphone", 5)]
+def on(date, row):
+    return (row[0], date, *row[1:])
 
 
-def test_golden_case_with_ties(spark):
-    rows = [
-        (1, 1370476800, [1], T0),
-        (1, 1370649600, [1], T0),
-        (1, 1370736000, [1, 2], T0),
-        (1, 1370822400, [2], T0),
-    ]
-    assert _report(spark, rows, FIXED) == [
-        (1, 1370476800, 40, [("accessories", 30), ("cars", 10)]),
-        (1, 1370649600, 40, [("accessories", 30), ("cars", 10)]),
-        (1, 1370736000, 75, [("accessories", 30), ("mobile", 30), ("cars", 10), ("iphone", 5)]),
-        (1, 1370822400, 35, [("mobile", 30), ("iphone", 5)]),
-    ]
+def test_ranked_lists_with_ties_and_shared_keywords(spark):
+    both = (1, 117, [("rowing", 90), ("opera", 12), ("theatre", 12), ("ballet", 3)])
+    got = _report(spark, [(1, 400, [12], T0), (1, 100, [12, 11], T0), (1, 300, [11], T0)], HELD)
+    assert got == [on(100, both), on(300, STAGE), on(400, RIVER)]
 
 
 def test_rows_without_keywords_stay_with_zero(spark):
-    rows = [(1, 1, [], T0), (1, 2, None, T0), (1, 3, [77, 78], T0), (1, 4, [1, 1], T0)]
-    got = _report(spark, rows, FIXED)
+    rows = [(1, 1, [], T0), (1, 2, None, T0), (1, 3, [77, 78], T0), (1, 4, [11, 11], T0)]
+    got = _report(spark, rows, HELD)
     assert got == [
         (1, 1, 0, []),
         (1, 2, 0, []),
         (1, 3, 0, []),
-        (1, 4, 40, [("accessories", 30), ("cars", 10)]),
+        on(4, STAGE),
     ]
 
 
 def test_unknown_city_gets_zero_for_every_keyword(spark):
-    got = _report(spark, [(99, 1, [1], T0)], FIXED + [(99, "cars", 500)])
-    assert got == [(99, 1, 0, [("accessories", 0), ("cars", 0)])]
+    got = _report(spark, [(99, 1, [12], T0)], HELD + [(99, "rowing", 500)])
+    assert got == [(99, 1, 0, [("rowing", 0), ("theatre", 0)])]
 
 
 def test_duplicate_dates_take_latest_arrival_and_keep_rows(spark):
-    rows = [(1, 5, [1], T0), (1, 5, [2], T0 + dt.timedelta(hours=1))]
-    got = _report(spark, rows, FIXED)
-    assert got == [(1, 5, 35, [("mobile", 30), ("iphone", 5)])] * 2
+    rows = [(1, 5, [11], T0), (1, 5, [12], T0 + dt.timedelta(hours=1))]
+    assert _report(spark, rows, HELD) == [on(5, RIVER)] * 2
 
 
 def test_sums_do_not_wrap(spark):
-    got = _report(spark, [(1, 1, [1], T0)], [(1, "cars", 2147483647), (1, "accessories", 1)])
-    assert got == [(1, 1, 2147483648, [("cars", 2147483647), ("accessories", 1)])]
+    got = _report(spark, [(1, 1, [12], T0)], [(1, "theatre", 2147483647), (1, "rowing", 1)])
+    assert got == [(1, 1, 2147483648, [("theatre", 2147483647), ("rowing", 1)])]
 
 
 def test_later_dictionary_line_wins_and_case_blanks_matter(spark):
-    tags = [(1, "cars", 1), (1, "Cars, cars,cars,tv,mp3,*", 2)]
-    got = _report(spark, [(1, 1, [1], T0)], [(1, "Cars", 3), (1, "*", 3)], tags=tags)
-    assert got == [(1, 1, 6, [("*", 3), ("Cars", 3), (" cars", 0), ("cars", 0)])]
+    tags = [(1, "choir", 1), (1, "Choir, choir,choir,tv,mp3,*", 2)]
+    got = _report(spark, [(1, 1, [1], T0)], [(1, "Choir", 3), (1, "*", 3)], tags=tags)
+    assert got == [(1, 1, 6, [("*", 3), ("Choir", 3), (" choir", 0), ("choir", 0)])]
 
 
 def test_keyword_rows_rank(spark):
@@ -87,16 +79,12 @@ def test_keyword_rows_rank(spark):
     assert got == [(1, 1, "b", 5, 1), (1, 1, "a", 2, 2)]
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_repartitioning_changes_nothing(spark, partitions):
-    rows = [(1, d, [1, 2] if d % 2 else [2], T0) for d in range(20)]
-    base = _report(spark, rows, FIXED)
-    tags = spark.createDataFrame([(1, "cars,accessories", 1), (2, "mobile,iphone", 2)], "id long, keywords string, line_no long")
-    activity = spark.createDataFrame(rows, ACTIVITY).repartition(partitions)
-    att = spark.createDataFrame(FIXED, "cityid int, keyword string, attendance long")
-    out = build_report(
-        ReportInputs(activity, dic.clean_tag_keywords(dic.load_tags(tags))), att,
-        spark.createDataFrame([(1,)], "cityid int"),
-    ).select("cityid", "date", "total_attendance", F.transform("attendance", lambda x: F.struct(x["keyword"], x["attendance"])))
-    got = sorted((r[0], r[1], r[2], [(p[0], p[1]) for p in r[3]]) for r in out.collect())
-    assert got == base
+def test_dated_report_counts_the_day_itself(spark):
+    clean = dic.clean_tag_keywords(dic.load_tags(spark.createDataFrame(TAGS, "id long, keywords string, line_no long")))
+    activity = spark.createDataFrame([(1, 86400, [12], T0), (1, 86400, [12], T0), (1, 172800, [12], T0), (1, 0, [], T0)], ACTIVITY)
+    daily = [(1, "rowing", 86400, 4), (1, "theatre", 86400, 9), (1, "rowing", 172800, 5), (1, "opera", 86400, 7)]
+    held = spark.createDataFrame(daily, "cityid int, keyword string, day long, attendance long")
+    rows = build_dated_report(ReportInputs(activity, clean), held).collect()
+    got = sorted((r[0], r[1], r[2], [tuple(p) for p in r[3]]) for r in rows)
+    first = (1, 86400, 13, [("theatre", 9), ("rowing", 4)])
+    assert got == [(1, 0, 0, []), first, first, (1, 172800, 5, [("rowing", 5), ("theatre", 0)])]

@@ -101,16 +101,15 @@ def test_components_match_union_find(spark, folder):
 def test_model_predicts_every_held_out_event(spark, folder):
     d = AttendanceData(spark, folder)
     preds = queries.event_attendance_model(spark, folder)
-    feats = md.event_features(d.current_events, d.current_places)
+    history = d.table("event_history")
+    feats = md.event_features(history, d.current_places).where("y is not null")
     test_ids = {r[0] for r in feats.where(md.is_test_event()).select("event_id").collect()}
     got = {r["event_id"]: r["predicted"] for r in preds.collect()}
     assert set(got) == test_ids
     assert all(v >= 0 for v in got.values())
-    q = md.model_quality(d.current_events, d.current_places, preds).first()
+    q = md.model_quality(history, d.current_places, preds).first()
     assert q["test_events"] == len(test_ids)
-    # The allowed features carry little signal in these tables; the model must at
-    # least stay within 1% of the median baseline.
-    assert q["model_mae"] <= 1.01 * q["median_mae"]
+    assert q["model_mae"] <= 0.75 * q["median_mae"], q
 
 
 def test_imputation_covers_exactly_the_keywords_without_venues(spark, folder):

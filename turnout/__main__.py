@@ -20,17 +20,16 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--place-events", help="venue events Parquet (with --places)")
     p.add_argument("--requests", help="landed service requests Parquet (with --responses)")
     p.add_argument("--responses", help="landed service responses Parquet (with --requests)")
-    p.add_argument("--test-run", action="store_true", help="one city, placeholder attendance, show 100 rows")
+    p.add_argument("--test-run", action="store_true", help="one city, show 100 rows instead of writing")
     p.add_argument("--city-id", type=int, default=1, help="city of a test run")
     p.add_argument("--seed", type=int, default=42, help="seed of the placeholder attendance")
     a = p.parse_args(argv)
 
     source = None
-    if not a.test_run:
-        if a.places and a.place_events:
-            source = VenueTables(a.places, a.place_events)
-        elif a.requests and a.responses:
-            source = LandedResponses(a.requests, a.responses)
+    if a.places and a.place_events:
+        source = VenueTables(a.places, a.place_events)
+    elif a.requests and a.responses:
+        source = LandedResponses(a.requests, a.responses)
     if not a.test_run and not a.output:
         p.error("--output is required unless --test-run is given")
 

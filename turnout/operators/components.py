@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from turnout.sources.scratch import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def list_edges(clean_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) from (id, keywords) lists: edges link each keyword to its list's minimum."""
@@ -62,18 +60,16 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component, size): component is the smallest node reachable from ``node``."""
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _canonical(_small_star(_large_star(current))).checkpoint(eager=True)
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # At the fixpoint every component is a star around its smallest node.
     d = _both_ways(current)
     label = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))

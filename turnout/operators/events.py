@@ -103,6 +103,22 @@ def keyword_attendance(kept: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def keyword_daily_attendance(kept: DataFrame, events: DataFrame) -> DataFrame:
+    """Attendance per (cityid, keyword, day) over the events of the keyword's kept venues.
+
+    Events are summed per venue and day before the join, so a venue with very many
+    events brings one row per day. Days without events and unreadable days are absent.
+    """
+    dated = with_event_time(events).where(F.col("day").isNotNull())
+    per_venue_day = dated.groupBy("place_id", "day").agg(F.sum(F.coalesce("attending_count", F.lit(0))).alias("attendance"))
+    return (
+        kept.select("cityid", "keyword", "place_id")
+        .join(per_venue_day, "place_id")
+        .groupBy("cityid", "keyword", "day")
+        .agg(F.sum("attendance").cast("bigint").alias("attendance"))
+    )
+
+
 def daily_attendance(venues: DataFrame, events: DataFrame, lo: int, hi: int) -> DataFrame:
     """Attendance per event day for the given venues, events starting within ``[lo, hi]``.
 

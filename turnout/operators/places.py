@@ -30,8 +30,6 @@ from turnout.functions import EARTH_RADIUS_M, haversine_m, search_radius_m, trig
 GRID_LEVELS = (0.05, 0.2, 1.0, 5.0)
 # A city uses the finest level whose bounding box needs at most this many cells.
 MAX_CELLS_PER_CITY = 36
-# Size bound under which the exploded city cells are broadcast to the venue scan.
-BROADCAST_CITY_LIMIT = 250_000
 
 
 def current_places(places: DataFrame) -> DataFrame:
@@ -157,17 +155,12 @@ def _place_cells(places: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise let the planner shuffle."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def venues_in_range(cities: DataFrame, venues: DataFrame) -> DataFrame:
     """(cityid, place_id, distance_m) for every venue with coordinates within each city's radius.
 
     ``cities`` is :func:`searchable_cities`; ``venues`` has place_id, latitude, longitude.
     """
-    city_cells = _bounded_broadcast(_city_cells(cities), BROADCAST_CITY_LIMIT)
+    city_cells = _city_cells(cities)
     place_cells = _place_cells(
         venues.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     )

@@ -88,6 +88,16 @@ def build_report(inputs: ReportInputs, attendance: DataFrame, known_cities: Data
     return expand_keys(inputs.keys, per_key)
 
 
+def build_dated_report(inputs: ReportInputs, daily: DataFrame) -> DataFrame:
+    """The report with each keyword's attendance on the row's own date, from (cityid, keyword, day, attendance)."""
+    held = daily.select("cityid", "keyword", F.col("day").alias("_day"), "attendance")
+    rows = inputs.key_keywords().withColumn("_day", F.col("date").cast("bigint"))
+    pairs = rows.join(held, ["cityid", "keyword", "_day"], "left").select(
+        "cityid", "date", "keyword", F.coalesce("attendance", F.lit(0)).cast("bigint").alias("attendance")
+    )
+    return expand_keys(inputs.keys, ranked_pairs(pairs, ["cityid", "date"]))
+
+
 def expand_keys(keys: DataFrame, per_key: DataFrame) -> DataFrame:
     """Left-join report values onto the keys and repeat each key ``n`` times."""
     full = keys.select("cityid", "date", "n").join(per_key, ["cityid", "date"], "left")
@@ -116,8 +126,6 @@ def report_keyword_rows(report: DataFrame) -> DataFrame:
 def named_report(report: DataFrame, current_cities: DataFrame) -> DataFrame:
     """The report with city name and state; both null for unknown cities."""
     names = current_cities.select(F.col("id").alias("cityid"), F.col("name").alias("city_name"), "state")
-    # The city dictionary is one table for the whole data set (about 20,000 rows at
-    # most), so its three columns are broadcast instead of shuffling the report.
-    return report.join(F.broadcast(names), "cityid", "left").select(
+    return report.join(names, "cityid", "left").select(
         "cityid", "city_name", "state", "date", "total_attendance", "attendance"
     )

@@ -16,6 +16,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from turnout.operators.places import searchable_cities
+from turnout.sources.scratch import checkpoint_root
 
 # Ship this module's Python functions with the tasks by value, so that Python
 # workers need not have the package installed.
@@ -79,42 +80,38 @@ def _iso_instant(epoch_seconds: int) -> F.Column:
 def event_requests(chunks: DataFrame, since: int | None = None, until: int | None = None) -> DataFrame:
     """One event request per chunk: comma-joined venue ids and the event fields.
 
-    With ``since``/``until`` (epoch seconds) the request also restricts events to
-    that time range, written as UTC instants.
+    With ``since``/``until`` (epoch seconds) the fields also restrict events to that
+    time range, written as UTC instants.
     """
-    entries = [
-        F.lit("ids"), F.array_join(F.col("place_ids").cast("array<string>"), ","),
-        F.lit("fields"), F.lit(EVENT_FIELDS),
-    ]
-    if since is not None:
-        entries += [F.lit("since"), _iso_instant(since)]
-    if until is not None:
-        entries += [F.lit("until"), _iso_instant(until)]
-    return chunks.select("cityid", "keyword", "chunk_no", F.create_map(*entries).alias("params"))
+    fields = [F.lit(EVENT_FIELDS)]
+    for name, instant in (("since", since), ("until", until)):
+        if instant is not None:
+            fields += [F.lit(f".{name}("), _iso_instant(instant), F.lit(")")]
+    ids = F.array_join(F.col("place_ids").cast("array<string>"), ",")
+    params = F.create_map(F.lit("ids"), ids, F.lit("fields"), F.concat(*fields))
+    return chunks.select("cityid", "keyword", "chunk_no", params.alias("params"))
 
 
 def assign_batches(place_reqs: DataFrame, event_reqs: DataFrame, batch_size: int = 50) -> DataFrame:
     """Pack each city's requests of one kind into batches of ``batch_size``, a slot per request.
 
-    Requests are ordered by keyword (UTF-8 bytes), then chunk_no. To keep a city
-    with very many keywords from landing on one task, positions are computed in
-    two levels: rows are bucketed by the first two bytes of the keyword, bucket
-    offsets come from a small per-city running sum, and row numbers are taken
-    within each (city, kind, bucket) only.
+    Requests are ordered by keyword (UTF-8 bytes), then chunk_no. They are dealt to
+    partitions by ranges of that order, so no task gets a whole city or keyword;
+    positions within a partition are then moved on by what earlier partitions hold.
     """
     reqs = place_reqs.select(
         "cityid", F.lit("place").alias("kind"), "keyword", F.lit(0).alias("chunk_no")
     ).unionByName(event_reqs.select("cityid", F.lit("event").alias("kind"), "keyword", "chunk_no"))
-    reqs = reqs.withColumn("bucket", F.substring(F.hex(F.encode("keyword", "UTF-8")), 1, 4))
-    sizes = reqs.groupBy("cityid", "kind", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
-    before = Window.partitionBy("cityid", "kind").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "cityid", "kind", "bucket", F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset")
-    )
-    within = Window.partitionBy("cityid", "kind", "bucket").orderBy(
-        F.encode("keyword", "UTF-8"), "chunk_no"
-    )
-    pos = reqs.join(offsets, ["cityid", "kind", "bucket"]).withColumn(
+    order = [F.encode("keyword", "UTF-8"), F.col("chunk_no")]
+    ranged = reqs.repartitionByRange("cityid", "kind", *order).withColumn("part", F.spark_partition_id())
+    # Both readers below must see the same ranges, also after an executor is lost.
+    checkpoint_root(reqs.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
+    sizes = ranged.groupBy("cityid", "kind", "part").agg(F.count(F.lit(1)).alias("cnt"))
+    before = Window.partitionBy("cityid", "kind").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("cityid", "kind", "part", F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("cityid", "kind", "part").orderBy(*order)
+    pos = ranged.join(offsets, ["cityid", "kind", "part"]).withColumn(
         "i", F.col("offset") + F.row_number().over(within) - 1
     )
     return pos.select(

@@ -46,7 +46,7 @@ def load_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Current city dictionary: one row per city id, the latest line winning."""
-    return _data(spark, folder).current_cities
+    return _data(spark, folder).current_cities.drop("state")
 
 
 def search_radius(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,6 +171,12 @@ def keyword_attendance(spark: SparkSession, folder: str) -> DataFrame:
     return _data(spark, folder).keyword_attendance
 
 
+def keyword_daily_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance per city keyword and event day over the events of its kept venues."""
+    d = _data(spark, folder)
+    return ev.keyword_daily_attendance(d.kept_places, d.current_events)
+
+
 def daily_attendance_series(spark: SparkSession, folder: str) -> DataFrame:
     """Attendance per day at the venues a match-all search finds for one city, in a time range."""
     d = _data(spark, folder)
@@ -229,6 +235,13 @@ def event_requests(spark: SparkSession, folder: str) -> DataFrame:
     return rq.event_requests(_data(spark, folder).chunks)
 
 
+def ranged_event_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Event requests for up to 500 venues of each city keyword, restricted to a time range."""
+    d = _data(spark, folder)
+    chunks = rq.chunk_place_ids(pl.top_places(d.matches, SERIES_PLACE_LIMIT), 50)
+    return rq.event_requests(chunks, RANGE_LO, RANGE_HI)
+
+
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Requests packed into batches of 50 per city and kind, with slots."""
     d = _data(spark, folder)
@@ -401,6 +414,30 @@ def attendance_report_preview(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def attendance_report_test_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Test run with the venue tables as event source: one city, 100 rows shown instead of written."""
+    p = _paths(folder)
+    return jobs.run_attendance_job(
+        spark,
+        input_path=p["activity"],
+        output_path="",
+        tags_path=p["tags"],
+        cities_path=p["cities"],
+        event_source=jobs.VenueTables(p["places"], p["place_events"]),
+        city_id=PREVIEW_CITY_ID,
+        preview=True,
+    )
+
+
+def dated_attendance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report counting only events held on each row's own date, written to a fresh table."""
+    d = _data(spark, folder)
+    path = scratch_path(spark, "dated_report")
+    daily = ev.keyword_daily_attendance(d.kept_places, d.current_events)
+    write_new_table(rp.build_dated_report(d.report_inputs, daily), path)
+    return spark.read.parquet(path)
+
+
 def city_report(spark: SparkSession, folder: str) -> DataFrame:
     """The table-sourced report of one city; the city predicate reaches the activity scan."""
     d = _data(spark, folder)
@@ -413,17 +450,20 @@ SAMPLE_SEED = 42
 
 
 def sampled_report(spark: SparkSession, folder: str) -> DataFrame:
-    """A seeded one-percent Bernoulli sample of report rows.
+    """A seeded one-percent sample of report rows.
 
-    Rows are sampled at the activity scan (a deterministic order), and only the
-    sampled rows' keys are resolved and reported, so the cost of the report
-    itself shrinks with the fraction. Values are those of the full report:
-    duplicate resolution looks at all rows of a sampled key, and attendance is
-    fixed per city and keyword.
+    Copy i of a key's rows is kept when the hash of seed, key and i falls below the
+    fraction, so the sample does not depend on how files are split. Only the
+    sampled keys are resolved and reported; their values are those of the full report.
     """
     d = _data(spark, folder)
-    picked = d.activity.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
-    keys = picked.groupBy("cityid", "date").agg(F.count(F.lit(1)).alias("n"))
+
+    def picked(i: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "cityid", "date", i), F.lit(1_000_000)) < SAMPLE_FRACTION * 1_000_000
+
+    copies = d.activity.groupBy("cityid", "date").agg(F.count(F.lit(1)).alias("n"))
+    chosen = F.size(F.filter(F.sequence(F.lit(1), F.col("n")), picked)).cast("bigint")
+    keys = copies.withColumn("n", chosen).where("n > 0")
     groups = d.activity.join(keys.select("cityid", "date"), ["cityid", "date"], "left_semi")
     # The sampled keys keep their own multiplicity, not that of the whole group.
     inputs = rp.ReportInputs(groups, d.clean_tags, row_counts=keys)
@@ -488,9 +528,14 @@ def keyword_cooccurrence_components(spark: SparkSession, folder: str) -> DataFra
 
 
 def event_attendance_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted attendance of held-out events from venue and timing."""
+    """Predicted attendance of held-out finished events from venue, capacity and timing.
+
+    The written table also holds the predictions of events that lack a count.
+    """
     d = _data(spark, folder)
-    return md.event_attendance_model(d.current_events, d.current_places)
+    path = scratch_path(spark, "predicted_events")
+    md.event_attendance_model(d.table("event_history"), d.current_places).write.parquet(path)
+    return spark.read.parquet(path).where("held_out").select("event_id", "predicted")
 
 
 def keyword_attendance_imputation(spark: SparkSession, folder: str) -> DataFrame:
@@ -500,16 +545,17 @@ def keyword_attendance_imputation(spark: SparkSession, folder: str) -> DataFrame
 
 
 # --- incremental maintenance ----------------------------------------------------
-INCREMENTAL_RUNS = 4
+#: Arrival days that one catch-up run merges at most.
+CATCH_UP_DAYS = 60
 
 
 def incremental_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the report as a (cityid, date)-keyed table, merging activity in arrival order.
 
-    The job is run as a few catch-up runs over consecutive arrival-day windows,
-    so later runs update keys that earlier runs inserted (late rows included).
+    The job catches up in runs of consecutive arrival days, so later runs update keys
+    that earlier runs inserted (late rows included).
     """
-    from turnout.plans.incremental import IncrementalReport, ReportMerger, arrival_day
+    from turnout.plans.incremental import IncrementalReport, ReportMerger, arrival_us
 
     d = _data(spark, folder)
     checkpoint_root(spark)
@@ -524,10 +570,11 @@ def incremental_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
         lookup_path=f"{base}/lookup",
     )
     job = IncrementalReport(merger, d.activity, f"{base}/progress")
-    first, last = d.activity.agg(F.min(arrival_day()), F.max(arrival_day())).first()
+    first, last = d.activity.agg(F.min(arrival_us()), F.max(arrival_us())).first()
     if first is None:
         return spark.createDataFrame([], rp.REPORT_SCHEMA)
-    span = (last - first).days
-    for i in range(1, INCREMENTAL_RUNS + 1):
-        job.run(first + (last - first) * i // INCREMENTAL_RUNS if span else last)
+    day = 86_400_000_000
+    for until in range((first // day + CATCH_UP_DAYS) * day, last, CATCH_UP_DAYS * day):
+        job.run(until)
+    job.run()
     return merger.table()

@@ -1,4 +1,4 @@
 -- Current city dictionary: the latest line per id.
-SELECT id, name, state, latitude, longitude, area
+SELECT id, name, latitude, longitude, area
 FROM cities
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no DESC) = 1

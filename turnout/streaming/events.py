@@ -1,9 +1,7 @@
 """Event fetches streamed into the current-events table, and keyword attendance kept current.
 
-The current-events table is partitioned by a hash bucket of ``event_id``; a
-micro-batch rewrites only the buckets it touches. Each incoming fetch is merged
-with the stored row of its event by the newest-fetch rule, which is order- and
-replay-independent: applying the same fetch twice changes nothing.
+Both tables only grow: a micro-batch appends what it brings, and readers take the
+newest state per key. Applying the same micro-batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -13,16 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.operators import events as ev
-from turnout.plans.upsert import read_if_exists, upsert_partitions
+from turnout.plans.upsert import append_rows, read_if_exists
 from turnout.streaming.schemas import PLACE_EVENTS_SCHEMA
 
-EVENT_BUCKETS = 64
-KEYWORD_BUCKETS = 16
-
-
-def _with_bucket(df: DataFrame, col: str, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int"))
-
 
 class EventTable:
     """The current-events table at ``path``."""
@@ -31,27 +22,24 @@ class EventTable:
         self.spark = spark
         self.path = path
 
-    def current(self) -> DataFrame | None:
+    def fetches(self) -> DataFrame | None:
+        """All merged fetches, several per event."""
         df = read_if_exists(self.spark, self.path)
         return None if df is None else df.select(*ev.EVENT_COLUMNS)
 
+    def current(self) -> DataFrame | None:
+        """One row per event, from its newest fetch."""
+        fetches = self.fetches()
+        return None if fetches is None else ev.merge_event_snapshots(fetches)
+
     def merge(self, fetches: DataFrame) -> None:
-        """Merge ``fetches`` into the table; replaying the same fetches changes nothing."""
-        fetches = fetches.select(*ev.EVENT_COLUMNS)
-        stored = self.current()
-        if stored is None:
-            updated = ev.merge_event_snapshots(fetches)
-        else:
-            previous = stored.join(fetches.select("event_id").distinct(), "event_id", "left_semi")
-            updated = ev.merge_event_snapshots(fetches, previous)
-        upsert_partitions(
-            self.spark,
-            self.path,
-            _with_bucket(updated, "event_id", EVENT_BUCKETS),
-            ["event_id"],
-            "bucket",
-            [*ev.EVENT_COLUMNS, "bucket"],
-        )
+        """Add the newest fetch per event of a batch; adding the same fetches again changes nothing."""
+        append_rows(ev.merge_event_snapshots(fetches.select(*ev.EVENT_COLUMNS)), self.path)
+
+    def compacted(self, path: str) -> EventTable:
+        """A copy at ``path`` that holds the newest fetch of each event only; later merges go there."""
+        append_rows(self.current(), path)
+        return EventTable(self.spark, path)
 
 
 def _event_source(spark: SparkSession, landing_path: str, files_per_trigger: int) -> DataFrame:
@@ -91,8 +79,6 @@ class KeywordAttendanceSink:
     at 0; each micro-batch recomputes only the pairs whose venues it touched.
     """
 
-    COLUMNS = ["cityid", "keyword", "attendance", "bucket"]
-
     def __init__(self, spark: SparkSession, kept: DataFrame, events: EventTable, path: str):
         self.spark = spark
         self.kept = kept
@@ -102,10 +88,7 @@ class KeywordAttendanceSink:
     def initialise(self) -> None:
         if read_if_exists(self.spark, self.path) is None:
             zero = self.kept.select("cityid", "keyword").distinct().withColumn("attendance", F.lit(0).cast("bigint"))
-            upsert_partitions(
-                self.spark, self.path, _with_bucket(zero, "cityid", KEYWORD_BUCKETS),
-                ["cityid", "keyword"], "bucket", self.COLUMNS,
-            )
+            append_rows(zero.withColumn("batch_id", F.lit(-1).cast("bigint")), self.path)
 
     def apply(self, fetches: DataFrame, batch_id: int) -> None:
         # The venues a batch touches are recorded under its id before the event
@@ -114,7 +97,7 @@ class KeywordAttendanceSink:
         touched_path = f"{self.path}_touched/batch_id={batch_id}"
         touched_places = read_if_exists(self.spark, touched_path)
         if touched_places is None:
-            stored = self.events.current()
+            stored = self.events.fetches()
             ids = fetches.select("event_id").distinct()
             before = fetches.select("place_id")
             if stored is not None:
@@ -125,13 +108,12 @@ class KeywordAttendanceSink:
         pairs = self.kept.join(touched_places, "place_id", "left_semi").select("cityid", "keyword").distinct()
         venues = self.kept.join(pairs, ["cityid", "keyword"], "left_semi")
         fresh = ev.keyword_attendance(venues, self.events.current())
-        upsert_partitions(
-            self.spark, self.path, _with_bucket(fresh, "cityid", KEYWORD_BUCKETS),
-            ["cityid", "keyword"], "bucket", self.COLUMNS,
-        )
+        append_rows(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select("cityid", "keyword", "attendance")
+        """The attendance that the last micro-batch touching a pair gave it."""
+        rows = self.spark.read.parquet(self.path)
+        return rows.groupBy("cityid", "keyword").agg(F.max_by("attendance", "batch_id").alias("attendance"))
 
 
 def start_keyword_attendance_stream(
