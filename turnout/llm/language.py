@@ -34,20 +34,28 @@ INDEPENDENT_SHARE = 0.2
 PRIOR_WEIGHT = 20.0
 
 
-def trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(row, bucket) of every byte trigram with a letter, ASCII letters in lower case."""
+def trigram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row, bucket) of every byte trigram with a letter, ASCII letters in lower case.
+
+    Yields them for ``STEP`` bytes of text at a time, within and across texts of any length.
+    """
     data = texts.cast(pa.large_binary())
     ends = np.frombuffer(data.buffers()[1], np.int64)[data.offset : data.offset + len(data) + 1]
     raw = np.frombuffer(data.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
-    if len(raw) < 3:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    low = _LOWER[raw]
-    codes = (low[:-2].astype(np.uint32) << 16) | (low[1:-1].astype(np.uint32) << 8) | low[2:]
-    row = np.repeat(np.arange(len(data)), np.diff(ends))
-    keep = (row[:-2] == row[2:]) & _LETTER[low[1:-1]]
-    return row[:-2][keep], ((codes[keep] * np.uint32(2654435761)) >> np.uint32(17)).astype(np.int64)
-
-
+    bounds = ends - ends[0]
+    for start in range(0, len(raw) - 2, STEP):
+        low = _LOWER[raw[start : start + STEP + 2]]
+        codes = (low[:-2].astype(np.uint32) << 16) | (low[1:-1].astype(np.uint32) << 8) | low[2:]
+        first = int(np.searchsorted(bounds, start, "right")) - 1
+        last = int(np.searchsorted(bounds, start + len(low), "left"))
+        sizes = np.diff(np.clip(bounds[first : last + 1], start, start + len(low)))
+        row = np.repeat(np.arange(first, last), sizes)
+        keep = (row[:-2] == row[2:]) & _LETTER[low[1:-1]]
+        yield row[:-2][keep], ((codes[keep] * np.uint32(2654435761)) >> np.uint32(17)).astype(np.int64)
+
+
+#: Bytes of text whose trigrams are held at a time.
+STEP = 1 << 20
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _LETTER = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
 
@@ -73,11 +81,12 @@ def fit_text_model(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            row, bucket = trigram_buckets(batch.column("text"))
-            langs = np.array(batch.column("lang").to_pylist(), object)
-            for lang in set(langs.tolist()):
-                own = bucket[langs[row] == lang]
-                totals[lang] = totals.get(lang, 0) + np.bincount(own, minlength=BUCKETS)
+            names, lang_of = np.unique(np.array(batch.column("lang").to_pylist(), str), return_inverse=True)
+            for row, bucket in trigram_buckets(batch.column("text")):
+                of = lang_of[row]
+                for k in np.unique(of).tolist():
+                    name = str(names[k])
+                    totals[name] = totals.get(name, 0) + np.bincount(bucket[of == k], minlength=BUCKETS)
         if totals:
             counts = pa.array([t.astype("<i8").tobytes() for t in totals.values()], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), counts], ["lang", "counts"])
@@ -99,11 +108,13 @@ def score_texts(docs: DataFrame, languages: list[str], weights: np.ndarray) -> D
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, bucket = trigram_buckets(batch.column("text"))
-            seen = np.bincount(row, minlength=batch.num_rows)
-            sums = [share * np.bincount(row, w[bucket], batch.num_rows) for w in weights]
-            lists = [x if n else None for x, n in zip(np.array(sums).T.tolist(), seen, strict=False)]
-            if not sums:
+            seen, sums = np.zeros(batch.num_rows, np.int64), np.zeros((len(weights), batch.num_rows))
+            for row, bucket in trigram_buckets(batch.column("text")):
+                seen += np.bincount(row, minlength=batch.num_rows)
+                for total, w in zip(sums, weights, strict=True):
+                    total += share * np.bincount(row, w[bucket], batch.num_rows)
+            lists = [x if n else None for x, n in zip(sums.T.tolist(), seen.tolist(), strict=False)]
+            if not len(weights):
                 lists = [None] * batch.num_rows
             names = [f.name for f in fields]
             columns = [*[batch.column(n) for n in names], pa.array(lists, pa.list_(pa.float64()))]
