@@ -124,4 +124,4 @@ def test_place_request_centre_is_shortest_text(spark):
 def test_event_requests_with_time_range(spark):
     chunks = spark.createDataFrame([(1, "k", 0, [5, 6])], "cityid int, keyword string, chunk_no int, place_ids array<long>")
     p = rq.event_requests(chunks, 1370476800, 1370908799).first()["params"]
-    assert p == {"ids": "5,6", "fields": rq.EVENT_FIELDS, "since": "2013-06-06T00:00:00Z", "until": "2013-06-10T23:59:59Z"}
+    assert p == {"ids": "5,6", "fields": rq.EVENT_FIELDS + ".since(2013-06-06T00:00:00Z).until(2013-06-10T23:59:59Z)"}

@@ -19,26 +19,23 @@ from turnout.functions import EVENT_BODY_SCHEMA, PLACE_BODY_SCHEMA, has_retry_ma
 BATCH = ["cityid", "kind", "batch_no"]
 
 
-def landed_attempts(responses: DataFrame) -> DataFrame:
-    """One row per (batch, attempt), with ``marker_bodies``: how many bodies hold the retry marker."""
-    return responses.dropDuplicates(BATCH + ["attempt"]).withColumn(
-        "marker_bodies", F.size(F.filter("bodies", has_retry_marker))
-    )
+def batch_outcomes(responses: DataFrame, bodies: bool = False) -> DataFrame:
+    """Per batch with a first attempt: whether it is flagged, and both attempts.
 
+    Markers are counted before the shuffle, and landed copies collapse in the same
+    aggregation. With ``bodies`` the attempts carry their bodies, except those of a
+    flagged first attempt, which are never used; otherwise no body is shuffled.
+    """
+    markers = F.size(F.filter("bodies", has_retry_marker))
+    used = [F.when((F.col("attempt") == 2) | (markers == 0), F.col("bodies")).alias("bodies")] if bodies else []
+    landed = responses.select(*BATCH, "attempt", F.struct("received_at", markers.alias("marker_bodies"), *used).alias("a"))
 
-def batch_outcomes(attempts: DataFrame) -> DataFrame:
-    """Per batch with a first attempt: flagged, whether attempt 2 landed, and both attempts' payloads.
+    def attempt(number: int) -> Column:
+        return F.any_value(F.when(F.col("attempt") == number, F.col("a")), ignoreNulls=True)
 
-    A batch has at most two attempts, so every group is bounded.
-    """
-    first = F.when(F.col("attempt") == 1, F.struct("bodies", "received_at", "marker_bodies"))
-    second = F.when(F.col("attempt") == 2, F.struct("bodies", "received_at"))
     return (
-        attempts.groupBy(*BATCH)
-        .agg(
-            F.any_value(first, ignoreNulls=True).alias("a1"),
-            F.any_value(second, ignoreNulls=True).alias("a2"),
-        )
+        landed.groupBy(*BATCH)
+        .agg(attempt(1).alias("a1"), attempt(2).alias("a2"))
         .where(F.col("a1").isNotNull())
         .withColumn("flagged", F.col("a1.marker_bodies") > 0)
     )
@@ -49,7 +46,7 @@ def resolve_retries(responses: DataFrame) -> DataFrame:
 
     A flagged batch whose second attempt never landed is owed and absent.
     """
-    o = batch_outcomes(landed_attempts(responses))
+    o = batch_outcomes(responses, bodies=True)
     return o.where(~F.col("flagged") | F.col("a2").isNotNull()).select(
         *BATCH,
         F.when(F.col("flagged"), 2).otherwise(1).alias("attempt"),
@@ -59,7 +56,7 @@ def resolve_retries(responses: DataFrame) -> DataFrame:
 
 def retries_owed(responses: DataFrame) -> DataFrame:
     """Flagged batches whose second attempt never landed."""
-    o = batch_outcomes(landed_attempts(responses))
+    o = batch_outcomes(responses)
     return o.where(F.col("flagged") & F.col("a2").isNull()).select(
         *BATCH,
         F.col("a1.marker_bodies").cast("int").alias("marker_bodies"),
@@ -69,7 +66,7 @@ def retries_owed(responses: DataFrame) -> DataFrame:
 
 def batch_stats(responses: DataFrame) -> DataFrame:
     """Per city and kind: batches executed, retried, and still owing a retry."""
-    o = batch_outcomes(landed_attempts(responses))
+    o = batch_outcomes(responses)
     return o.groupBy("cityid", "kind").agg(
         F.count(F.lit(1)).alias("batches"),
         F.count_if(F.col("flagged") & F.col("a2").isNotNull()).alias("retried"),
