@@ -3,12 +3,10 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from turnout.plans.data import AttendanceData
 from turnout.plans.incremental import ReportMerger
 from turnout.sources import scratch_path
-from turnout.streaming.daily_counts import DailyActivityCounts
+from turnout.streaming.daily_counts import daily_counts, end_input, start_daily_counts_stream, start_late_rows_stream
 from turnout.streaming.events import EventTable
 from tests.helpers import spark_rows
 
@@ -36,14 +34,27 @@ def test_event_merge_is_idempotent(spark):
     assert spark_rows(table.current()) == once
 
 
-def test_daily_counts_replay_does_not_double_count(spark):
-    t = dt.datetime(2015, 9, 2, 12)
-    # Activity rows made up for the test: two on time, one late for date 1441065600.
-    rows = [(1, 1441065600, [1], t), (2, 1441065600, [2], t), (1, 1441065600, [3], t + dt.timedelta(days=5))]
-    batch = spark.createDataFrame(rows, ACTIVITY)
-    counts = DailyActivityCounts(spark, scratch_path(spark, "replay_daily"))
-    counts.apply(batch, 0)
-    counts.apply(batch, 0)  # the same micro-batch again after a failure
-    counts.finish()
-    assert [tuple(r) for r in counts.counts().collect()] == [(1441065600, 2, 2)]
-    assert counts.late_rows().where(F.col("cityid") == 1).count() == 1
+def test_daily_counts_close_dates_once(spark):
+    """Runs from the same checkpoint count each row once, and only closed dates are written."""
+    base = scratch_path(spark, "replay_daily")
+    landing, counts, late = f"{base}/landing", f"{base}/counts", f"{base}/late"
+    day, t = 1441065600, dt.datetime(2015, 9, 2, 12)
+
+    def land(*rows):
+        spark.createDataFrame(list(rows), ACTIVITY).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        start_daily_counts_stream(spark, landing, counts, f"{base}/ckpt").awaitTermination()
+        start_late_rows_stream(spark, landing, late, f"{base}/late-ckpt").awaitTermination()
+        return sorted(tuple(r) for r in daily_counts(spark, counts).collect())
+
+    # Activity rows made up for the test: two on time, then one more on time and one late for the same date.
+    land((1, day, [1], t), (2, day, [2], t))
+    assert run() == []
+    assert run() == []
+    land((1, day, None, t + dt.timedelta(days=1)), (1, day, [3], t + dt.timedelta(days=5)))
+    land((7, day + 4 * 86400, [1], t + dt.timedelta(days=5)))
+    assert run() == [(day, 3, 2)]
+    end_input(spark, landing)
+    assert run() == [(day, 3, 2), (day + 4 * 86400, 1, 1)]
+    assert [r["tagids"] for r in spark.read.parquet(late).collect()] == [[3]]

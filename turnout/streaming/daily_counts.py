@@ -1,120 +1,74 @@
 """Streaming count of on-time activity rows and cities per date.
 
 A row is on time when it arrives no later than two days after its date ends
-(``loaded_at <= date + 3 days``); later rows go to a side table. A date is
-emitted once, when it is closed: when the stream's arrival watermark (the
-latest ``loaded_at`` seen) has passed the date's deadline.
-
-State lives in tables, versioned by micro-batch: version ``b`` of the open-date
-state is computed from the last committed version and batch ``b`` and written
-whole, together with the dates batch ``b`` closes. A replayed batch recomputes
-the same version from the same predecessor, so nothing is counted twice. The
-state holds (date, cityid, rows) for open dates only, so it is bounded by the
-few dates that can be open at once times the number of cities.
+(``loaded_at <= date + 3 days``); a second stream writes later rows to a side table.
+
+The date is the event time. Activity arrives after its date has ended, so once a date
+three days younger has been seen, no on-time row can follow: the watermark closes the
+date, and its counts are written, once. State holds one row per open date and city.
+
+A stream that has ended leaves its last dates open; :func:`end_input` lets the next run
+close them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnout.plans.upsert import read_if_exists
 from turnout.streaming.schemas import ACTIVITY_SCHEMA
 
 GRACE_SECONDS = 3 * 86400
+#: The last date that the activity table can hold; no activity has it.
+LAST_DATE = 2**31 - 1
+
 
+def _on_time() -> Column:
+    return F.unix_micros("loaded_at") <= (F.col("date").cast("bigint") + GRACE_SECONDS) * 1_000_000
 
-def _deadline_us() -> F.Column:
-    return (F.col("date").cast("bigint") + GRACE_SECONDS) * 1_000_000
-
-
-class DailyActivityCounts:
-    """Tables under ``base``: ``state/``, ``commits/``, ``closed/`` and ``late/``."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base.rstrip("/")
-
-    def _path(self, name: str, batch_id: int) -> str:
-        return f"{self.base}/{name}/batch_id={batch_id}"
-
-    def _last_commit(self, before: int) -> tuple[int | None, int | None]:
-        commits = read_if_exists(self.spark, f"{self.base}/commits")
-        if commits is None:
-            return None, None
-        row = (
-            commits.where(F.col("batch_id") < before)
-            .orderBy(F.col("batch_id").desc())
-            .select("batch_id", "watermark_us")
-            .first()
-        )
-        return (None, None) if row is None else (row["batch_id"], row["watermark_us"])
-
-    def _state(self, batch_id: int | None) -> DataFrame:
-        empty = self.spark.createDataFrame([], "date int, cityid int, rows bigint")
-        if batch_id is None:
-            return empty
-        return self.spark.read.parquet(self._path("state", batch_id)).select("date", "cityid", "rows")
-
-    def apply(self, batch: DataFrame, batch_id: int, close_all: bool = False) -> None:
-        prev_id, prev_wm = self._last_commit(batch_id)
-        arrived = F.unix_micros("loaded_at")
-        late_cut = F.lit(prev_wm) if prev_wm is not None else F.lit(None).cast("bigint")
-        # Late: after its own deadline, or for a date that an earlier batch already closed.
-        is_late = (arrived > _deadline_us()) | F.coalesce(_deadline_us() < late_cut, F.lit(False))
-        rows = batch.select("cityid", "date", "loaded_at", "tagids").withColumn("_late", is_late)
-        rows.where("_late").drop("_late").write.mode("overwrite").parquet(self._path("late", batch_id))
-
-        on_time = rows.where(~F.col("_late")).groupBy("date", "cityid").agg(F.count(F.lit(1)).alias("rows"))
-        state = (
-            self._state(prev_id).unionByName(on_time)
-            .groupBy("date", "cityid").agg(F.sum("rows").cast("bigint").alias("rows"))
-        )
-        batch_wm = batch.agg(F.max(arrived)).first()[0]
-        wm = max(w for w in (prev_wm, batch_wm) if w is not None) if (prev_wm or batch_wm) else None
-        closes = F.lit(True) if close_all else (
-            (_deadline_us() < F.lit(wm)) if wm is not None else F.lit(False)
-        )
-        state = state.withColumn("_closed", closes).checkpoint(eager=True)
-        (
-            state.where("_closed").groupBy("date")
-            .agg(F.sum("rows").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("city_count"))
-            .write.mode("overwrite").parquet(self._path("closed", batch_id))
-        )
-        state.where(~F.col("_closed")).drop("_closed").write.mode("overwrite").parquet(self._path("state", batch_id))
-        self.spark.createDataFrame(
-            [(batch_id, wm)], "batch_id bigint, watermark_us bigint"
-        ).write.mode("append").parquet(f"{self.base}/commits")
-
-    def finish(self) -> None:
-        """Close every open date: the bounded input has ended (after the stream stopped)."""
-        last, _ = self._last_commit(2**62)
-        next_id = 0 if last is None else last + 1
-        self.apply(self.spark.createDataFrame([], ACTIVITY_SCHEMA), next_id, close_all=True)
-
-    def counts(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base}/closed").select("date", "row_count", "city_count")
-
-    def late_rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base}/late").drop("batch_id")
+
+def _activity_stream(spark: SparkSession, landing_path: str, files_per_trigger: int) -> DataFrame:
+    reader = spark.readStream.schema(ACTIVITY_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_path)
+
+
+def _append(rows: DataFrame, path: str, checkpoint_path: str) -> StreamingQuery:
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint_path)
+    return writer.outputMode("append").trigger(availableNow=True).start()
 
 
 def start_daily_counts_stream(
-    spark: SparkSession,
-    landing_path: str,
-    counts: DailyActivityCounts,
-    checkpoint_path: str,
-    files_per_trigger: int = 1,
+    spark: SparkSession, landing_path: str, counts_path: str, checkpoint_path: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
-    source = (
-        spark.readStream.schema(ACTIVITY_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_path)
-    )
-    return (
-        source.writeStream.foreachBatch(lambda batch, batch_id: counts.apply(batch, batch_id))
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
+    """Write (date, cityid, row_count) of each date once it is closed."""
+    rows = _activity_stream(spark, landing_path, files_per_trigger).where(_on_time())
+    per_city = (
+        rows.withColumn("day", F.timestamp_seconds("date"))
+        .withWatermark("day", f"{GRACE_SECONDS} seconds")
+        .groupBy("day", "cityid")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.unix_seconds("day").cast("int").alias("date"), "cityid", "row_count")
     )
+    return _append(per_city, counts_path, checkpoint_path)
+
+
+def start_late_rows_stream(
+    spark: SparkSession, landing_path: str, late_path: str, checkpoint_path: str, files_per_trigger: int = 1
+) -> StreamingQuery:
+    """Write the rows that came too late to be counted."""
+    return _append(_activity_stream(spark, landing_path, files_per_trigger).where(~_on_time()), late_path, checkpoint_path)
+
+
+def end_input(spark: SparkSession, landing_path: str) -> None:
+    """Land a row of the last possible date, so that the next run closes all others. No activity may follow."""
+    marker = [(None, LAST_DATE, [], dt.datetime(1970, 1, 2))]
+    spark.createDataFrame(marker, ACTIVITY_SCHEMA).write.mode("append").parquet(landing_path)
+
+
+def daily_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Rows and cities of every closed date."""
+    closed = spark.read.schema("date int, cityid int, row_count bigint").parquet(counts_path)
+    return closed.groupBy("date").agg(F.sum("row_count").alias("row_count"), F.count("cityid").alias("city_count"))

@@ -5,6 +5,10 @@ batch is released: at once when its first attempt is clean, or when the second
 attempt of a flagged batch lands (even if it came first). Released batches keep
 only a flag in state, so repeated landed rows are ignored and no batch is
 released twice; the file sink and the checkpoint make the output exactly-once.
+
+Rows may land up to ``DISORDER_DAYS`` out of the order in which they were received;
+later ones are dropped. A released batch is forgotten once its copies would be
+that late, so state holds the batches of a few days and those still owed a retry.
 """
 
 from __future__ import annotations
@@ -26,20 +30,24 @@ from turnout.streaming.schemas import API_RESPONSES_SCHEMA
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = "cityid int, kind string, batch_no int, attempt int, bodies array<string>"
+DISORDER_DAYS = 7
 STATE_SCHEMA = "released boolean, flagged boolean, seen_first boolean, second array<string>"
 
 
 def _release(
     key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
     cityid, kind, batch_no = key
     if state.exists:
         released, flagged, seen_first, second = state.get
     else:
         released, flagged, seen_first, second = False, False, False, None
     out = []
+    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["attempt", "received_at"])
     if not released:
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["attempt", "received_at"])
         for attempt, bodies in zip(rows["attempt"], rows["bodies"]):
             if released:
                 break
@@ -59,10 +67,10 @@ def _release(
                     released = True
                 elif second is None:
                     second = bodies
-    else:
-        for _ in pdfs:
-            pass
     state.update((released, flagged, seen_first, None if released else second))
+    newest = rows["received_at"].max()
+    if released and not pd.isna(newest):
+        state.setTimeoutTimestamp(int((newest + pd.Timedelta(days=DISORDER_DAYS)).timestamp() * 1000))
     yield pd.DataFrame(
         {
             "cityid": [cityid] * len(out),
@@ -86,8 +94,9 @@ def start_resolved_responses_stream(
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_path)
     )
-    resolved = source.groupBy("cityid", "kind", "batch_no").applyInPandasWithState(
-        _release, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    in_time = source.withWatermark("received_at", f"{DISORDER_DAYS} days")
+    resolved = in_time.groupBy("cityid", "kind", "batch_no").applyInPandasWithState(
+        _release, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return (
         resolved.writeStream.format("parquet")
