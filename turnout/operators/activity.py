@@ -116,18 +116,20 @@ def validate_activity(activity: DataFrame, city_ids: DataFrame, tag_ids: DataFra
 
     ``city_ids`` and ``tag_ids`` are single-column frames of known ids (``id``).
     """
-    a = _with_row_id(activity)
-    exploded = a.select("_rid", "cityid", F.explode(F.array_distinct("tagids")).alias("tag_id"))
+    exploded = _with_row_id(activity).select(
+        "_rid", "cityid", "date", "loaded_at", F.size("tagids").alias("n"), F.posexplode_outer("tagids").alias("pos", "tag_id")
+    )
     known_ids = tag_ids.select(F.col("id").alias("tag_id")).distinct().withColumn("_known", F.lit(True))
     known_pairs = _city_tag_lookup(exploded, known_ids, ["_known"])
-    any_known = (
-        exploded.join(known_pairs, ["cityid", "tag_id"])
-        .select("_rid")
-        .distinct()
-        .withColumn("_any_known", F.lit(True))
+    # The row's array is put together again from its elements, so that one pass over the rows carries everything.
+    elements = F.array_sort(F.collect_list(F.struct("pos", "tag_id")))
+    rows = (
+        exploded.join(known_pairs, ["cityid", "tag_id"], "left")
+        .groupBy("_rid", "cityid", "date", "loaded_at", "n")
+        .agg(F.max("_known").alias("_any_known"), F.transform(elements, lambda e: e["tag_id"]).alias("elements"))
+        .withColumn("tagids", F.when(F.col("n") > 0, F.col("elements")).when(F.col("n") == 0, F.array().cast("array<bigint>")))
     )
     cities = city_ids.select(F.col("id").alias("cityid")).distinct().withColumn("_city", F.lit(True))
-    rows = a.join(cities, "cityid", "left").join(any_known, "_rid", "left")
     status = (
         F.when(F.col("_city").isNull(), "unknown_city")
         .when(F.col("tagids").isNull(), "null_tagids")
@@ -136,7 +138,7 @@ def validate_activity(activity: DataFrame, city_ids: DataFrame, tag_ids: DataFra
         .when(F.size(F.array_distinct("tagids")) < F.size("tagids"), "repeated_tag")
         .otherwise("ok")
     )
-    return rows.select("cityid", "date", "loaded_at", "tagids", status.alias("status"))
+    return rows.join(cities, "cityid", "left").select("cityid", "date", "loaded_at", "tagids", status.alias("status"))
 
 
 def unknown_tag_ids(activity: DataFrame, tag_ids: DataFrame) -> DataFrame:

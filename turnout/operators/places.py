@@ -6,10 +6,8 @@ with every keyword:
 
 1. Spatial: every venue gets one grid cell per level of a small multi-level grid;
    every city picks the finest level at which its spherical bounding box covers a
-   bounded number of cells and is exploded into those cells. The city side is
-   bounded by the size of the city dictionary times that cell cap, so it is
-   broadcast after a size check; the venue side streams through without a
-   shuffle. The exact haversine distance then filters the candidates.
+   bounded number of cells and is exploded into those cells. Spark chooses the
+   join by size. The exact haversine distance then filters the candidates.
 2. Text: a keyword can only occur in a name that contains each of its trigrams.
    Each keyword is joined on its rarest trigram (by frequency among the names
    of venues in range) to the (city, trigram) index of the venue names, and the
@@ -80,6 +78,11 @@ def searchable_cities(current_cities: DataFrame) -> DataFrame:
     ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("radius_m").isNotNull())
 
 
+def cities_of(current_cities: DataFrame, rows: DataFrame) -> DataFrame:
+    """The cities whose id occurs in the ``cityid`` column of ``rows``."""
+    return current_cities.join(rows.select(F.col("cityid").alias("id")), "id", "left_semi")
+
+
 def _cell(value: Column, offset: float, size: float, count: int) -> Column:
     return F.least(F.greatest(F.floor((value + offset) / size), F.lit(0)), F.lit(count - 1)).cast("int")
 
@@ -186,6 +189,7 @@ def search_places(
     """Every venue matching a city's keyword by name and lying within the city's search radius.
 
     ``candidates`` is (cityid, keyword); ``venues`` is the current venue directory.
+    Every city of ``current_cities`` is indexed: pass only those of the candidates (:func:`cities_of`).
     A venue matches ``k`` when ``k = '*'`` or its lower-cased name contains the
     lower-cased ``k``. Returns (cityid, keyword, place_id, distance_m).
 

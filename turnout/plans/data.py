@@ -25,23 +25,27 @@ PLACE_LIMIT = 50
 
 
 class AttendanceData:
-    """The landed tables of one folder and everything derived from them."""
+    """The landed tables of one folder and everything derived from them.
 
-    def __init__(self, spark: SparkSession, folder: str, activity: DataFrame | None = None):
+    With ``city_id`` only that city's activity and dictionary line are read, so the
+    venue search covers no other city.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, city_id: int | None = None):
         self.spark = spark
         self.folder = folder
-        self._activity = activity
+        self.city_id = city_id
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def _of_city(self, df: DataFrame, column: str) -> DataFrame:
+        return df if self.city_id is None else df.where(F.col(column) == self.city_id)
+
     # --- raw tables -------------------------------------------------------
     @cached_property
     def activity(self) -> DataFrame:
-        if self._activity is not None:
-            return self._activity
-        df = self.table("activity")
-        return df.select(
+        return self._of_city(self.table("activity"), "cityid").select(
             F.col("cityid").cast("int").alias("cityid"),
             F.col("date").cast("int").alias("date"),
             F.col("tagids").cast("array<bigint>").alias("tagids"),
@@ -54,7 +58,7 @@ class AttendanceData:
 
     @cached_property
     def cities(self) -> DataFrame:
-        return self.table("cities").select("id", "name", "state", "latitude", "longitude", "area", "line_no")
+        return self._of_city(self.table("cities"), "id").select("id", "name", "state", "latitude", "longitude", "area", "line_no")
 
     @cached_property
     def places(self) -> DataFrame:

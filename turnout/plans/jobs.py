@@ -64,8 +64,12 @@ def keyword_attendance_for(
     current_cities: DataFrame,
     source: VenueTables | LandedResponses | None,
     seed: int = 42,
+    vocabulary: DataFrame | None = None,
 ) -> DataFrame:
-    """(cityid, keyword, attendance) for the given candidates from the configured source."""
+    """(cityid, keyword, attendance) for the given candidates from the configured source.
+
+    ``vocabulary`` is passed on to the venue search.
+    """
     known = current_cities.select(F.col("id").alias("cityid"))
     if source is None:
         return placeholder_attendance(city_kw, known, seed)
@@ -73,7 +77,7 @@ def keyword_attendance_for(
         venues = pl.current_places(spark.read.parquet(source.places_path))
         events = ev.merge_event_snapshots(spark.read.parquet(source.place_events_path))
         candidates = city_kw.join(known, "cityid", "left_semi")
-        kept = pl.top_places(pl.search_places(candidates, current_cities, venues), source.place_limit)
+        kept = pl.top_places(pl.search_places(candidates, current_cities, venues, vocabulary), source.place_limit)
         return ev.keyword_attendance(kept, events)
     requests = spark.read.parquet(source.requests_path)
     resolved = rs.resolve_retries(spark.read.parquet(source.responses_path))
@@ -96,8 +100,10 @@ def build_attendance_report(
     checkpoint folder, so that losing executors while the report is assembled
     does not repeat the venue search and the event sums.
     """
-    inputs = ReportInputs(activity, dic.clean_tag_keywords(current_tags))
-    attendance = keyword_attendance_for(spark, inputs.city_keywords, current_cities, source, seed)
+    clean_tags = dic.clean_tag_keywords(current_tags)
+    inputs = ReportInputs(activity, clean_tags)
+    vocabulary = clean_tags.select(F.explode("keywords").alias("keyword"))
+    attendance = keyword_attendance_for(spark, inputs.city_keywords, current_cities, source, seed, vocabulary)
     if cut_lineage:
         checkpoint_root(spark)
         attendance = attendance.checkpoint(eager=True)
@@ -124,6 +130,8 @@ def run_attendance_job(
         # A plain column predicate, so it reaches the Parquet scan as a pushed filter.
         activity = activity.where(F.col("cityid") == city_id)
     tags, cities = read_dictionaries(spark, tags_path, cities_path, dictionary_format)
+    if city_id is not None:
+        cities = cities.where(F.col("id") == city_id)
     report = build_attendance_report(
         spark, activity, tags, cities, event_source, seed, cut_lineage=not preview
     )

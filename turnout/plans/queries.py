@@ -179,9 +179,9 @@ def keyword_daily_attendance(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_attendance_series(spark: SparkSession, folder: str) -> DataFrame:
     """Attendance per day at the venues a match-all search finds for one city, in a time range."""
-    d = _data(spark, folder)
-    star = d.known_cities.where(F.col("cityid") == SERIES_CITY_ID).select("cityid", F.lit("*").alias("keyword"))
-    venues = pl.top_places(pl.search_places(star, d.current_cities, d.current_places), SERIES_PLACE_LIMIT)
+    d = AttendanceData(spark, folder, city_id=SERIES_CITY_ID)
+    # '*' matches every name, so the venues in range are the matches.
+    venues = pl.top_places(d.city_venues.withColumn("keyword", F.lit("*")), SERIES_PLACE_LIMIT)
     return ev.daily_attendance(venues, d.current_events, RANGE_LO, RANGE_HI)
 
 
@@ -439,10 +439,8 @@ def dated_attendance_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The table-sourced report of one city; the city predicate reaches the activity scan."""
-    d = _data(spark, folder)
-    one_city = AttendanceData(spark, folder, activity=d.activity.where(F.col("cityid") == PREVIEW_CITY_ID))
-    return one_city.table_report
+    """The table-sourced report of one city; the city predicate reaches the scans of activity and cities."""
+    return AttendanceData(spark, folder, city_id=PREVIEW_CITY_ID).table_report
 
 
 SAMPLE_FRACTION = 0.01
@@ -468,7 +466,8 @@ def sampled_report(spark: SparkSession, folder: str) -> DataFrame:
     # The sampled keys keep their own multiplicity, not that of the whole group.
     inputs = rp.ReportInputs(groups, d.clean_tags, row_counts=keys)
     candidates = inputs.city_keywords.join(d.known_cities, "cityid", "left_semi")
-    kept = pl.top_places(pl.search_places(candidates, d.current_cities, d.current_places), PLACE_LIMIT)
+    cities = pl.cities_of(d.current_cities, keys)
+    kept = pl.top_places(pl.search_places(candidates, cities, d.current_places, d.keyword_vocabulary), PLACE_LIMIT)
     attendance = ev.keyword_attendance(kept, d.current_events)
     return rp.build_report(inputs, attendance, d.known_cities)
 
