@@ -1,7 +1,10 @@
 """The vector range join against the cosines of all pairs."""
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import GroupedData
 
+from turnout.llm import vector_join
 from turnout.llm.queries import similar_vectors
 from turnout.llm.vector_join import join_vectors
 
@@ -62,3 +65,24 @@ def test_odd_vectors(spark):
 def test_landed_vectors(spark, small_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_dir}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
     assert actual(similar_vectors(spark, small_dir)) == expected(rows)
+
+
+def test_no_task_holds_a_whole_label(spark, monkeypatch):
+    """In 64 dimensions the pivots keep hardly any vectors apart; the groups stay small all the same."""
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(300, 64))
+    rows = [(i, (centres[i % 300] + 0.05 * rng.normal(size=64)).tolist(), 1) for i in range(1200)]
+    rows += [(7, rng.normal(size=64).tolist(), 1) for _ in range(300)]  # one id with many vectors, none near another
+    monkeypatch.setattr(vector_join, "BLOCK", 100)
+    monkeypatch.setattr(vector_join, "VECTORS_PER_PIVOT", 300)
+    largest, apply = [], GroupedData.applyInArrow
+
+    def watched(groups, func, schema):
+        sizes = apply(groups, lambda table: pa.table({"n": [table.num_rows]}), "n bigint")
+        largest.append(max(r["n"] for r in sizes.collect()))
+        return apply(groups, func, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    found = join_vectors(frame(spark, rows))
+    assert {r["vec_id"]: r["n_links"] for r in found.collect()} == {i: n for i, (n, _, _) in expected(rows).items()}
+    assert largest and max(largest) < 2 * 100 * 1.5  # blocks are dealt by hash, so their sizes vary

@@ -2,9 +2,11 @@
 
 Unit vectors with cosine s lie sqrt(2 - 2s) apart, so the cosine threshold is a
 radius. Pivots partition the vectors of a label: a vector belongs to the cell of its
-nearest pivot, and visits every other cell that can hold a neighbour of it. By the
+nearest pivot, and visits every earlier cell that can hold a neighbour of it. By the
 triangle inequality these are the cells whose pivot is at most two radii further away
-than its own. Cells join independently, large ones in blocks of their own vectors.
+than its own. In many dimensions that is nearly every cell, so a cell may have most of
+a label as members. Its own vectors and its members are therefore dealt into blocks,
+and each pair of blocks joins independently: no task holds more than two blocks.
 
 Equal vectors become one row with a count before the join, so a vector that a third
 of all rows share costs one comparison. Vectors that are null, zero or hold null or
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +31,15 @@ from .groups import component_ids, with_per_key
 
 #: Pivots of a label: one for so many vectors, at most so many.
 VECTORS_PER_PIVOT, MAX_PIVOTS = 2048, 64
-#: Own vectors that a task compares with all members of their cell at a time.
+#: Vectors of a block, on average; a task compares two blocks at a time.
 BLOCK = 4096
 #: Keeps rounding from hiding a neighbour at the very edge of a cell.
 SLACK = 1e-6
 
 
-def unit_vectors(lists: pa.Array) -> np.ndarray:
-    """Rows of unit length in double precision."""
-    values = np.array(lists.to_pylist(), float)
+def unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Rows of unit length in double precision, from lists of one length."""
+    values = pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
     return values / np.sqrt((values * values).sum(axis=1, keepdims=True))
 
 
@@ -88,7 +91,7 @@ def join_vectors(
     join_cells(cells, cosine).write.parquet(found_path)
     found = spark.read.parquet(found_path)
 
-    # Each class is at home in one cell, which sees all its neighbours.
+    # Every pair of neighbours meets in one cell and counts for both.
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("near"))
     components = component_ids(found.where("other <> vec_id").select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     near = members.select("vec_id", "first", "copies").join(
@@ -110,7 +113,7 @@ def join_vectors(
 
 
 def assign_cells(classes: DataFrame, pivots: dict[tuple[int, int], np.ndarray], radius: float) -> DataFrame:
-    """Every class once at home and once per cell that it visits."""
+    """Every class once at home and once per earlier cell that it visits."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +126,7 @@ def assign_cells(classes: DataFrame, pivots: dict[tuple[int, int], np.ndarray],
                 home = away.argmin(axis=1)
                 near = away <= away.min(axis=1, keepdims=True) + 2 * radius + SLACK
                 for i, h, row in zip(at, home.tolist(), near, strict=True):
-                    cells[i] = [f"{key[0]}/{key[1]}/{h}", *(f"{key[0]}/{key[1]}/{c}" for c in np.flatnonzero(row) if c != h)]
+                    cells[i] = [f"{key[0]}/{key[1]}/{h}", *(f"{key[0]}/{key[1]}/{c}" for c in np.flatnonzero(row[:h]))]
             columns = [batch.column(c) for c in ("vec_id", "vector", "copies")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(cells, pa.list_(pa.string()))], ["vec_id", "vector", "copies", "cells"])
 
@@ -132,55 +135,74 @@ def assign_cells(classes: DataFrame, pivots: dict[tuple[int, int], np.ndarray],
     return placed.select("vec_id", "vector", "copies", F.posexplode("cells").alias("visit", "cell"))
 
 
-def join_cells(cells: DataFrame, cosine: float) -> DataFrame:
-    """(vec_id, other, n): links that connect each cell, with the copies of all neighbours in n.
+def pair_blocks(cells: DataFrame) -> DataFrame:
+    """The members of every pair of blocks (cell, own_block, block).
 
-    The own vectors of a large cell are dealt over blocks; each block sees all members.
+    A cell's own vectors are dealt over own blocks, and all its members over blocks. A
+    row is ``own`` where it belongs to the own block of the pair, ``member`` where it
+    belongs to the other one, and can be both.
     """
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count_if(F.col("visit") == 0) / BLOCK).cast("int").alias("blocks"))
-    dealt = cells.join(sizes.where("blocks > 0"), "cell")
-    home = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    blocks = dealt.withColumn("home", F.when(F.col("visit") == 0, home)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    n_own, n_all = F.count_if(F.col("visit") == 0), F.count(F.lit(1))
+    sizes = cells.groupBy("cell").agg(
+        F.ceil(n_own / BLOCK).cast("int").alias("own_blocks"), F.ceil(n_all / BLOCK).cast("int").alias("blocks")
+    )
+    # One row per pivot, and the pivots were in one place before.
+    dealt = cells.join(F.broadcast(sizes.where("own_blocks > 0")), "cell")
+    hashed = F.xxhash64("vec_id", "vector")  # an id can have many vectors
+    own_block = F.when(F.col("visit") == 0, F.pmod(hashed, F.col("own_blocks")).cast("int"))
+    placed = dealt.withColumn("at_own", own_block).withColumn("at", F.pmod(hashed, F.col("blocks")).cast("int"))
+
+    def pair(own, other):
+        return F.struct(own.alias("own_block"), other.alias("block"))
+
+    as_member = F.transform(F.sequence(F.lit(0), F.col("own_blocks") - 1), lambda k: pair(k, F.col("at")))
+    as_own = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: pair(F.col("at_own"), k))
+    pairs = F.when(F.col("visit") == 0, F.array_union(as_own, as_member)).otherwise(as_member)
+    return placed.withColumn("pair", F.explode(pairs)).select(
+        "cell", "pair.own_block", "pair.block", "vec_id", "copies", "vector",
+        (F.col("visit") > 0).alias("visiting"),
+        F.coalesce(F.col("at_own") == F.col("pair.own_block"), F.lit(False)).alias("own"),
+        (F.col("at") == F.col("pair.block")).alias("member"),
     )
-    members = blocks.select("cell", "block", "vec_id", "copies", "vector", F.coalesce(F.col("home") == F.col("block"), F.lit(False)).alias("own"))
+
+
+def join_cells(cells: DataFrame, cosine: float) -> DataFrame:
+    """(vec_id, other, n): links that connect each pair of blocks, and the copies of the neighbours found there in n."""
 
     def join(table: pa.Table) -> pa.Table:
-        ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
+        ids, copies, visiting = (table[c].to_numpy() for c in ("vec_id", "copies", "visiting"))
         vectors = unit_vectors(table["vector"])
-        own = np.flatnonzero(table["own"].to_numpy())
-        a, b, n = [], [], []
+        own, member = (np.flatnonzero(table[c].to_numpy()) for c in ("own", "member"))
+        others, total = vectors[member].T, np.zeros(len(ids), np.int64)
+        group, links = np.arange(len(ids)), []
         for k in range(0, len(own), 256):
             some = own[k : k + 256]
-            near = vectors[some] @ vectors.T >= cosine
-            near[np.arange(len(some)), some] = False
-            total = near @ copies
+            near = vectors[some] @ others >= cosine
+            near[some[:, None] == member] = False
             row, col = np.nonzero(near)
-            a += [ids[some], ids[some[row]]]
-            b += [ids[some], ids[col]]
-            n += [total, np.zeros(len(row), np.int64)]
-        a, b, n = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b, n))
-        keep = (n > 0) | _spanning(a, b)
-        return pa.table({"vec_id": a[keep], "other": b[keep], "n": n[keep]}, schema=_ARROW_LINKS)
+            a, b = some[row], member[col]
+            np.add.at(total, a, copies[b])
+            # Own vectors count each other from both sides, visitors are seen from here only.
+            np.add.at(total, b[visiting[b]], copies[a[visiting[b]]])
+            for x, found in zip(some[np.unique(row)], np.split(b, np.flatnonzero(np.diff(row)) + 1), strict=False):
+                links += _connect(group, x, found)
+        counted = np.flatnonzero(total)
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        columns = [np.concatenate(x) for x in ((ids[counted], ids[a]), (ids[counted], ids[b]), (total[counted], np.zeros(len(a), np.int64)))]
+        return pa.table(columns, schema=_ARROW_LINKS)
 
-    return members.groupBy("cell", "block").applyInArrow(join, "vec_id bigint, other bigint, n bigint")
+    pairs = pair_blocks(cells).groupBy("cell", "own_block", "block")
+    return pairs.applyInArrow(join, "vec_id bigint, other bigint, n bigint")
 
 
 _ARROW_LINKS = pa.schema([("vec_id", pa.int64()), ("other", pa.int64()), ("n", pa.int64())])
 
 
-def _spanning(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Marks links that suffice to connect what all links (a, b) connect."""
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while root.setdefault(x, x) != x:
-            root[x] = x = root[root[x]]
-        return x
-
-    keep = np.zeros(len(a), bool)
-    for i, (x, y) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
-        x, y = find(x), find(y)
-        if x != y:
-            root[max(x, y)], keep[i] = min(x, y), True
-    return keep
+def _connect(group: np.ndarray, x: int, found: np.ndarray) -> list[tuple[int, int]]:
+    """Merges the groups of ``found`` into that of ``x``; returns one link for each group that was apart."""
+    apart = found[group[found] != group[x]]
+    if not len(apart):
+        return []
+    merged, first = np.unique(group[apart], return_index=True)
+    group[np.isin(group, merged)] = group[x]
+    return [(x, y) for y in apart[first]]
