@@ -2,9 +2,10 @@
 
 Three patterns find candidates in whole texts. The hash of each candidate is then
 counted over the corpus by distinct repositories and owners: a value that several
-owners hold is a copied example, a value of a single owner is treated as live. Live
-values are also found where no pattern matches them, as a bare token of the same
-text shape (``reuse`` spans).
+owners hold is a copied example, a value of a single owner is treated as live. Owners
+that only hold copies of one text with the value in it count as one: a leaked file
+stays a leak however often it is copied. Live values are also found where no pattern
+matches them, as a bare token of the same text shape (``reuse`` spans).
 
 Null and empty texts have no spans. Rows without a repository or owner count as one
 unnamed repository or owner. Repeated rows do not change what is live. An empty
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 from turnout.sources.scratch import scratch_path
 
+from .ngram_join import join_similar
+from .shingles import WORDS
+
 #: Patterns by kind, the least length of their group 2 or whole match, in the order in which equal starts are listed.
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -35,6 +39,9 @@ _KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 BARE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}")
 _DIGIT = re.compile(rb"[0-9]")
 
+#: Characters on either side of a value that tell whether two texts with it are copies.
+AROUND = 300
+
 SPAN = "struct<start:int,kind:int,end:int,value:string,value_start:int>"
 
 
@@ -55,7 +62,7 @@ def candidates(text: str, raw: bytes) -> list[tuple[int, int, int, str, int]]:
 
 
 def scan_candidates(docs: DataFrame, id_col: str, text_col: str, repository_col: str, owner_col: str) -> DataFrame:
-    """One row per document: doc_id, repository, owner and its candidate spans."""
+    """One row per document: doc_id, repository, owner, text_id (the hash of its text) and its candidate spans."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.struct(
@@ -68,17 +75,52 @@ def scan_candidates(docs: DataFrame, id_col: str, text_col: str, repository_col:
             for raw in batch.column("text").cast(pa.binary()).to_pylist():
                 raw = raw or b""
                 spans.append([dict(zip(names, x, strict=True)) for x in candidates(raw.decode(), raw)])
-            keep = [batch.column(c) for c in ("doc_id", "repository", "owner")]
-            columns = [*keep, pa.array(spans, pa.list_(kind))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "repository", "owner", "spans"])
+            keep = ["doc_id", "repository", "owner", "text_id"]
+            columns = [*[batch.column(c) for c in keep], pa.array(spans, pa.list_(kind))]
+            yield pa.RecordBatch.from_arrays(columns, [*keep, "spans"])
 
     rows = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"),
         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
+        F.xxhash64(F.col(text_col).cast("string")).alias("text_id"),
         F.col(text_col).cast("string").alias("text"),
     )
-    return rows.mapInArrow(scan, f"doc_id bigint, repository string, owner string, spans array<{SPAN}>")
+    return rows.mapInArrow(scan, f"doc_id bigint, repository string, owner string, text_id bigint, spans array<{SPAN}>")
+
+
+def independent_owners(texts: DataFrame, held: DataFrame) -> DataFrame:
+    """(value, independent): the owners of each value, where those with copies of one passage count as one.
+
+    ``held`` has the places of the values (value, owner, text_id, value_start, end), and
+    ``texts`` the texts (text_id, text). Passages are copies when they are similar
+    documents in the sense of ``join_similar``. One counts for the owner that holds the
+    value in most passages. Passages of fewer than five words are alike by chance and
+    count for each of their owners.
+    """
+    spark = held.sparkSession
+    held = held.distinct()
+    needed = texts.join(held.select("text_id").distinct(), "text_id", "left_semi")
+    once = needed.groupBy("text_id").agg(F.any_value("text").alias("text"))
+    start = F.greatest(F.col("value_start") - AROUND, F.lit(0))
+    near = F.substring("text", start + 1, F.col("end") + AROUND - start)
+    passage = F.trim(F.regexp_replace(near, r"[^\p{L}\p{N}_]+", " "))
+    path = scratch_path(spark, "secret-passages")
+    placed = held.join(once, "text_id").select("value", "owner", passage.alias("passage"))
+    placed.withColumn("passage_id", F.xxhash64("passage")).distinct().write.parquet(path)
+    passages = spark.read.parquet(path)
+
+    similar = join_similar(passages.dropDuplicates(["passage_id"]), id_col="passage_id", text_col="passage")
+    group = similar.select(F.col("doc_id").alias("passage_id"), F.col("component_id").alias("copies"))
+    short = F.size(F.split("passage", " ")) < WORDS
+    owned = passages.join(group, "passage_id").select(
+        "value", "owner", "copies", F.when(short, F.col("owner")).alias("apart")
+    ).distinct()
+    times = owned.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("times"))
+    origins = owned.join(times, ["value", "owner"]).groupBy("value", "copies", "apart").agg(
+        F.max_by("owner", F.struct("times", "owner")).alias("origin")
+    )
+    return origins.groupBy("value").agg(F.count_distinct("origin").alias("independent"))
 
 
 def find_secrets(
@@ -92,16 +134,18 @@ def find_secrets(
 ) -> DataFrame:
     """One row per document: doc_id and its spans (start, kind, end, value, value_start, live).
 
-    A value that at least ``example_owners`` owners hold is an example, not live.
+    A value that at least ``example_owners`` independent owners hold is an example, not live.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "secret-candidates")
     scan_candidates(docs, id_col, text_col, repository_col, owner_col).write.parquet(path)
     scanned = spark.read.parquet(path)
 
-    each = scanned.select("doc_id", "repository", "owner", F.explode("spans").alias("span"))
+    each = scanned.select("doc_id", "repository", "owner", "text_id", F.explode("spans").alias("span")).withColumn(
+        "value", F.col("span.value")
+    )
     # Distinct pairs first: copies within an owner are combined before they meet in one task.
-    held = each.groupBy(F.col("span.value").alias("value"), "repository", "owner").agg(
+    held = each.groupBy("value", "repository", "owner").agg(
         F.max(F.col("span.kind") < KINDS.index("reuse")).alias("matched")
     )
     owned = held.groupBy("value").agg(
@@ -110,7 +154,15 @@ def find_secrets(
         F.max("matched").alias("matched"),
     )
     known = owned.where("matched").select("value", "repositories", "owners")
-    judged = each.join(known, F.col("span.value") == known["value"]).select(
+    # Copies can only lower the number of owners, so the other values are settled.
+    shared = each.join(known.where(F.col("owners") >= example_owners).select("value"), "value")
+    text = F.col(text_col).cast("string")
+    independent = independent_owners(
+        docs.select(F.xxhash64(text).alias("text_id"), text.alias("text")),
+        shared.select("value", "owner", "text_id", "span.value_start", "span.end"),
+    )
+    known = known.join(independent, "value", "left").withColumn("owners", F.coalesce("independent", "owners"))
+    judged = each.join(known, "value").select(
         "doc_id",
         F.struct(
             *[F.col(f"span.{c}").alias(c) for c in ("start", "kind", "end", "value", "value_start")],
