@@ -11,7 +11,20 @@ from pyspark.sql import functions as F
 
 from turnout.sources.scratch import scratch_path
 
-from . import byte_bpe, chat, language, ngram_join, packing, quality, secrets, token_counts, token_files, vector_join
+from . import (
+    byte_bpe,
+    chat,
+    hard_negatives as negatives,
+    language,
+    nearest,
+    ngram_join,
+    packing,
+    quality,
+    secrets,
+    token_counts,
+    token_files,
+    vector_join,
+)
 from .tokens import tokenizer_file
 
 #: Ids that end a document in the written and in the packed corpus.
@@ -111,6 +124,16 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_join.join_vectors(table(spark, folder, "embeddings"))
 
 
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five best positives."""
+    return negatives.mine_hard_negatives(vectors, anchors=F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector, by inner product."""
+    return nearest.search_vectors(table(spark, folder, "embeddings"), queries=F.col("vec_id") % 20 == 0)
+
+
 def formatted_chats(conversations: DataFrame) -> DataFrame:
     """Format conversations for training, read the result back, and give digests of turns and learned text."""
     read = chat.read_conversations(chat.format_conversations(conversations))
