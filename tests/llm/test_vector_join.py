@@ -32,7 +32,10 @@ def expected(rows, cosine=0.98):
 
 
 def actual(df):
-    return {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in df.collect()}
+    rows = df.collect()
+    found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in rows}
+    assert len(found) == len(rows)
+    return found
 
 
 def frame(spark, rows):
@@ -83,6 +86,13 @@ def test_no_task_holds_a_whole_label(spark, monkeypatch):
         return apply(groups, func, schema)
 
     monkeypatch.setattr(GroupedData, "applyInArrow", watched)
-    found = join_vectors(frame(spark, rows))
-    assert {r["vec_id"]: r["n_links"] for r in found.collect()} == {i: n for i, (n, _, _) in expected(rows).items()}
+    found = join_vectors(frame(spark, rows)).collect()
+    assert len(found) == len(rows)
+    assert {r["vec_id"]: r["n_links"] for r in found} == {i: n for i, (n, _, _) in expected(rows).items()}
     assert largest and max(largest) < 2 * 100 * 1.5  # blocks are dealt by hash, so their sizes vary
+
+
+def test_repeated_ids_keep_their_rows(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (None, [1.0, 0.0], 1), (3, None, 1), (3, None, 1)]
+    found = join_vectors(frame(spark, rows)).collect()
+    assert sorted((r["vec_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (1, 1), (1, 1), (1, 1), (2, 1), (3, 3), (3, 3)]

@@ -155,8 +155,8 @@ def mine_hard_negatives(
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     whole = usable.where(F.col("label").isNotNull()).withColumn("vector", scaled).where(squares <= 2.0**62)
     path = scratch_path(spark, "vector-codes")
-    encode_rows(whole).write.parquet(path)
-    rows = spark.read.parquet(path).withColumn("cell", F.lit(0))
+    encode_rows(whole).withColumn("cell", F.lit(0)).write.parquet(path)
+    rows = spark.read.parquet(path)
 
     asked = rows.where(anchors).select("vec_id", "label", "vector", "cell")
     n_anchors = max(asked.count(), 1)

@@ -30,7 +30,7 @@ from turnout.sources.scratch import scratch_path
 from .tokens import load_encoder
 
 PIECE_SCHEMA = (
-    "doc_id bigint, start bigint, length int, ids_crc32 bigint, doc_tokens bigint, part int, nth bigint, ids binary"
+    "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, part int, nth bigint, ids binary"
 )
 
 
@@ -94,7 +94,7 @@ _ARROW_PIECE = pa.schema(
     [
         ("doc_id", pa.int64()),
         ("start", pa.int64()),
-        ("length", pa.int32()),
+        ("length", pa.int64()),
         ("ids_crc32", pa.int64()),
         ("doc_tokens", pa.int64()),
         ("part", pa.int32()),
@@ -197,7 +197,7 @@ def place_finder(plan: list[tuple[tuple[int, ...], int]]):
     keys = (a << 44) + since
     assert all(x < y for x, y in pairwise(keys.tolist()))
 
-    @F.pandas_udf("sequence_id bigint, offset int")
+    @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(length, rank):
         import pandas as pd
 

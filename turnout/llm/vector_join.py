@@ -11,7 +11,7 @@ and each pair of blocks joins independently: no task holds more than two blocks.
 Equal vectors become one row with a count before the join, so a vector that a third
 of all rows share costs one comparison. Vectors that are null, zero or hold null or
 non-finite components, and those without a label, link with nothing. Rows with equal
-ids are separate vectors of one id. An empty table gives an empty result, and other
+ids are vectors of one item: each keeps its row and counts the links of all. An empty table gives an empty result, and other
 columns are ignored.
 """
 
@@ -98,18 +98,14 @@ def join_vectors(
         counts.withColumnRenamed("vec_id", "first"), "first", "left"
     )
     linked = near.join(components, F.col("first") == F.col("node"), "left").select(
-        F.col("vec_id").alias("linked_id"),
-        (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "first").alias("component_id"),
-    )
-    every = rows.select("vec_id").join(linked, F.col("vec_id") == F.col("linked_id"), "left")
-    component = F.coalesce("component_id", "vec_id")
-    return every.select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+        (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).cast("bigint").alias("n_links"),
+        F.coalesce("component_id", "first").alias("component_id"),
     )
+    # Every row is on one side: no join by id, which may repeat.
+    others = rows.where(~usable | F.col("vec_id").isNull())
+    every = linked.unionByName(others.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id")))
+    return every.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def assign_cells(classes: DataFrame, pivots: dict[tuple[int, int], np.ndarray], radius: float) -> DataFrame:
