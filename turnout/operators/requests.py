@@ -102,7 +102,19 @@ def assign_batches(place_reqs: DataFrame, event_reqs: DataFrame, batch_size: int
     reqs = place_reqs.select(
         "cityid", F.lit("place").alias("kind"), "keyword", F.lit(0).alias("chunk_no")
     ).unionByName(event_reqs.select("cityid", F.lit("event").alias("kind"), "keyword", "chunk_no"))
-    order = [F.encode("keyword", "UTF-8"), F.col("chunk_no")]
+    placed = _in_batches(reqs, [F.encode("keyword", "UTF-8"), F.col("chunk_no")], batch_size)
+    return placed.select("cityid", "kind", "keyword", "chunk_no", F.col("batch").alias("batch_no"), F.col("place").alias("slot"))
+
+
+def resend_batches(failed: DataFrame, batch_size: int = 50) -> DataFrame:
+    """Pack failed requests into new full batches per city and kind, in the order in which they were sent."""
+    placed = _in_batches(failed, [F.col("batch_no"), F.col("slot")], batch_size)
+    return placed.withColumnsRenamed({"batch": "resend_batch", "place": "resend_slot"})
+
+
+def _in_batches(reqs: DataFrame, order: list[F.Column], batch_size: int) -> DataFrame:
+    """``reqs`` with their ``batch`` and ``place`` there, counted per (cityid, kind) in the given order."""
+    columns = reqs.columns
     ranged = reqs.repartitionByRange("cityid", "kind", *order).withColumn("part", F.spark_partition_id())
     # Both readers below must see the same ranges, also after an executor is lost.
     checkpoint_root(reqs.sparkSession)
@@ -111,14 +123,9 @@ def assign_batches(place_reqs: DataFrame, event_reqs: DataFrame, batch_size: int
     before = Window.partitionBy("cityid", "kind").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("cityid", "kind", "part", F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"))
     within = Window.partitionBy("cityid", "kind", "part").orderBy(*order)
-    pos = ranged.join(offsets, ["cityid", "kind", "part"]).withColumn(
-        "i", F.col("offset") + F.row_number().over(within) - 1
-    )
-    return pos.select(
-        "cityid",
-        "kind",
-        "keyword",
-        "chunk_no",
-        F.floor(F.col("i") / batch_size).cast("int").alias("batch_no"),
-        F.pmod(F.col("i"), F.lit(batch_size)).cast("int").alias("slot"),
+    i = F.col("offset") + F.row_number().over(within) - 1
+    return ranged.join(offsets, ["cityid", "kind", "part"]).withColumn("i", i).select(
+        *columns,
+        F.floor(F.col("i") / batch_size).cast("int").alias("batch"),
+        F.pmod(F.col("i"), F.lit(batch_size)).cast("int").alias("place"),
     )

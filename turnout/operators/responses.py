@@ -216,3 +216,38 @@ def response_status_report(place_ids: DataFrame, body_attendance: DataFrame) ->
         .groupBy("kind", "status")
         .agg(F.count(F.lit(1)).alias("bodies"))
     )
+
+
+def response_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The events in the bodies to use, as event fetches of the time when their attempt was received."""
+    events = parse_events(pair_responses(resolve_retries(responses), requests))
+    o = batch_outcomes(responses).where(F.col("kind") == "event")
+    received = F.when(F.col("flagged"), F.col("a2.received_at")).otherwise(F.col("a1.received_at"))
+    times = o.select("cityid", "batch_no", received.alias("fetched_at"))
+    return events.where("place_id IS NOT NULL AND event_id IS NOT NULL").join(times, ["cityid", "batch_no"]).select(
+        "event_id", "place_id", "name", "attending_count", "start_time", "fetched_at"
+    )
+
+
+def failed_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests without a usable answer and the first ``reason`` that applies.
+
+    ``owed``: the batch asked for a retry that never landed. ``no_response``: nothing
+    landed for the batch. ``no_body``: the batch has fewer bodies. ``error`` and
+    ``malformed``: the body could not be used. An event body without some of its counts
+    is usable.
+    """
+    sent = unique_requests(requests).where(F.col("kind").isin("place", "event"))
+    batches = batch_outcomes(responses).select(*BATCH, (F.col("flagged") & F.col("a2").isNull()).alias("owed"))
+    paired = pair_responses(resolve_retries(responses), requests)
+    columns = ["batch_no", "slot", "status"]
+    places = parse_place_ids(paired).select("cityid", F.lit("place").alias("kind"), *columns)
+    events = response_attendance(paired).select("cityid", F.lit("event").alias("kind"), *columns)
+    reason = (
+        F.when(F.col("owed"), "owed")
+        .when(F.col("owed").isNull(), "no_response")
+        .when(F.col("status").isNull(), "no_body")
+        .when(F.col("status").isin("error", "malformed"), F.col("status"))
+    )
+    judged = sent.join(batches, BATCH, "left").join(places.unionByName(events), [*BATCH, "slot"], "left").withColumn("reason", reason)
+    return judged.where(F.col("reason").isNotNull()).select(*BATCH, "slot", "keyword", "chunk_no", "params", "reason")

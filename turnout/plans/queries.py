@@ -21,10 +21,13 @@ from turnout.operators import report as rp
 from turnout.operators import requests as rq
 from turnout.operators import responses as rs
 from turnout.operators import sketches as sk
+from turnout.plans import incremental as inc
 from turnout.plans import jobs
 from turnout.plans.data import PLACE_LIMIT, AttendanceData
+from turnout.plans.event_sync import EventSync
 from turnout.sources import scratch_path, write_new_table
 from turnout.sources.scratch import checkpoint_root
+from turnout.streaming.events import EventTable
 
 # Parameters of the daily series and the event range: a city, a venue cap for the
 # match-all search, and a time range in epoch seconds (both ends inclusive).
@@ -544,36 +547,72 @@ def keyword_attendance_imputation(spark: SparkSession, folder: str) -> DataFrame
 
 
 # --- incremental maintenance ----------------------------------------------------
-#: Arrival days that one catch-up run merges at most.
-CATCH_UP_DAYS = 60
+def _merger(d: AttendanceData, base: str, places: DataFrame, events: DataFrame, as_of: int = 0) -> inc.ReportMerger:
+    checkpoint_root(d.spark)
+    tables = [df.checkpoint(eager=True) for df in (d.current_tags, d.current_cities, places, events)]
+    return inc.ReportMerger(d.spark, *tables, f"{base}/report", lookup_path=f"{base}/lookup", as_of=as_of)
+
+
+def _midnight_halfway(activity: DataFrame) -> int | None:
+    """A UTC midnight in the middle of the arrivals, in microseconds; null without rows."""
+    middle = (F.min(inc.arrival_day()) + F.max(inc.arrival_day())) / 2
+    return activity.agg((F.ceil(middle / 86_400) * 86_400_000_000).cast("bigint")).first()[0]
 
 
 def incremental_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the report as a (cityid, date)-keyed table, merging activity in arrival order.
+    """Keep the report as a (cityid, date)-keyed table, merging activity by day of arrival.
 
-    The job catches up in runs of consecutive arrival days, so later runs update keys
-    that earlier runs inserted (late rows included).
+    The job is stopped at a midnight and resumes there, so that later days update keys
+    of earlier ones and reuse their keyword searches.
     """
-    from turnout.plans.incremental import IncrementalReport, ReportMerger, arrival_us
-
     d = _data(spark, folder)
-    checkpoint_root(spark)
     base = scratch_path(spark, "incremental_report")
-    merger = ReportMerger(
-        spark,
-        d.current_tags.checkpoint(eager=True),
-        d.current_cities.checkpoint(eager=True),
-        d.current_places.checkpoint(eager=True),
-        d.current_events.checkpoint(eager=True),
-        f"{base}/report",
-        lookup_path=f"{base}/lookup",
-    )
-    job = IncrementalReport(merger, d.activity, f"{base}/progress")
-    first, last = d.activity.agg(F.min(arrival_us()), F.max(arrival_us())).first()
-    if first is None:
+    stop = _midnight_halfway(d.activity)
+    if stop is None:
         return spark.createDataFrame([], rp.REPORT_SCHEMA)
-    day = 86_400_000_000
-    for until in range((first // day + CATCH_UP_DAYS) * day, last, CATCH_UP_DAYS * day):
-        job.run(until)
+    job = inc.IncrementalReport(_merger(d, base, d.current_places, d.current_events), d.activity, f"{base}/progress")
+    job.run(stop)
     job.run()
-    return merger.table()
+    return job.merger.table()
+
+
+def keyword_lookup_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """City keywords by the day that first needed them, with their attendance and how many later days reused it."""
+    d = _data(spark, folder)
+    stop = _midnight_halfway(d.activity)
+    merger = _merger(d, scratch_path(spark, "keyword_lookup"), d.current_places, d.current_events)
+    merger.look_up(d.activity.where(inc.arrival_us() < F.coalesce(F.lit(stop), F.lit(0))))
+    merger.look_up(d.activity.where(inc.arrival_us() >= F.coalesce(F.lit(stop), F.lit(0))))
+    return merger.lookup.usage()
+
+
+#: Fetches from this instant on (epoch seconds) land after the report was published.
+REFRESH_FROM = 1456790400
+
+
+def report_refresh_after_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report, land later venue and event fetches, and correct only the rows that they change."""
+    d = _data(spark, folder)
+    base = scratch_path(spark, "report_refresh")
+    since = F.timestamp_seconds(F.lit(REFRESH_FROM))
+    old = F.col("fetched_at") < since
+    published = _merger(d, base, pl.current_places(d.places.where(old)), ev.merge_event_snapshots(d.place_events.where(old)))
+    published.merge(d.activity)
+    refreshed = _merger(d, base, d.current_places, d.current_events, as_of=REFRESH_FROM)
+    return refreshed.refresh(inc.changed_venues(d.places, d.place_events, since))
+
+
+def event_table_with_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-events table from direct fetches and from the events in service responses."""
+    d = _data(spark, folder)
+    base = scratch_path(spark, "event_sources")
+    sync = EventSync(EventTable(spark, f"{base}/events"), f"{base}/progress")
+    sync.merge_responses(d.api_requests, d.api_responses)
+    sync.merge_fetches(d.place_events)
+    return sync.table.current().select("event_id", "place_id", "name", "attending_count", "start_time", "fetched_at")
+
+
+def failed_request_resend(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests without a usable answer, with the reason, packed into new batches."""
+    d = _data(spark, folder)
+    return rq.resend_batches(rs.failed_requests(d.api_requests, d.api_responses))
