@@ -58,3 +58,26 @@ def test_daily_counts_close_dates_once(spark):
     end_input(spark, landing)
     assert run() == [(day, 3, 2), (day + 4 * 86400, 1, 1)]
     assert [r["tagids"] for r in spark.read.parquet(late).collect()] == [[3]]
+
+
+def test_dates_close_by_arrival_alone(spark):
+    """Activity rows made up for the test: a date far ahead closes nothing, a late row closes its date's successor."""
+    base = scratch_path(spark, "arrival_clock")
+    landing, counts, late = f"{base}/landing", f"{base}/counts", f"{base}/late"
+    day, t = 1441065600, dt.datetime(2015, 9, 2, 12)
+
+    def arrive(*rows):
+        spark.createDataFrame(list(rows), ACTIVITY).coalesce(1).write.mode("append").parquet(landing)
+        start_daily_counts_stream(spark, landing, counts, f"{base}/ckpt").awaitTermination()
+        return sorted(tuple(r) for r in daily_counts(spark, counts).collect())
+
+    assert arrive((1, day, [1], t), (1, day + 30 * 86400, [1], t)) == []
+    assert arrive((2, day, [1], t + dt.timedelta(hours=1))) == []  # on time, after the date in the future
+    # The last instant at which a row is on time, then a late row of the same date a little later.
+    limit = dt.datetime(2015, 9, 4)
+    assert arrive((3, day, [1], limit)) == []
+    assert arrive((4, day, [1], limit + dt.timedelta(seconds=1))) == [(day, 3, 3)]
+    end_input(spark, landing)
+    assert arrive() == [(day, 3, 3), (day + 30 * 86400, 1, 1)]
+    start_late_rows_stream(spark, landing, late, f"{base}/late-ckpt").awaitTermination()
+    assert [r["cityid"] for r in spark.read.parquet(late).collect()] == [4]

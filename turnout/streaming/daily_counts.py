@@ -3,9 +3,10 @@
 A row is on time when it arrives no later than two days after its date ends
 (``loaded_at <= date + 3 days``); a second stream writes later rows to a side table.
 
-The date is the event time. Activity arrives after its date has ended, so once a date
-three days younger has been seen, no on-time row can follow: the watermark closes the
-date, and its counts are written, once. State holds one row per open date and city.
+The arrival time is the event time. Every date has a timer at its limit, and closes as
+soon as any row arrives after it, be that row on time for its own date or late. Its counts
+are written then, once. The dates themselves play no part in this, so a row with a date in
+the future closes nothing. State holds one number per open date and city.
 
 A stream that has ended leaves its last dates open; :func:`end_input` lets the next run
 close them.
@@ -14,16 +15,20 @@ close them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from turnout.streaming.schemas import ACTIVITY_SCHEMA
 
 GRACE_SECONDS = 3 * 86400
-#: The last date that the activity table can hold; no activity has it.
-LAST_DATE = 2**31 - 1
+#: Arrival of the row that ends the input; it belongs to no city and is never counted.
+END_OF_INPUT = dt.datetime(9999, 1, 1)
+COUNTS = "date int, cityid int, row_count bigint"
 
 
 def _on_time() -> Column:
@@ -40,35 +45,44 @@ def _append(rows: DataFrame, path: str, checkpoint_path: str) -> StreamingQuery:
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
+def _count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Adds up the rows of a date and city until the date's timer fires."""
+    n = state.get[0] if state.exists else 0
+    if state.hasTimedOut:
+        state.remove()
+        yield pd.DataFrame({"date": [key[0]], "cityid": [key[1]], "row_count": [n]})
+        return
+    state.update((n + sum(map(len, batches)),))
+    # Timers count milliseconds: one more lets rows arrive within the last one.
+    state.setTimeoutTimestamp((int(key[0]) + GRACE_SECONDS) * 1000 + 1)
+
+
 def start_daily_counts_stream(
     spark: SparkSession, landing_path: str, counts_path: str, checkpoint_path: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
-    """Write (date, cityid, row_count) of each date once it is closed."""
-    rows = _activity_stream(spark, landing_path, files_per_trigger).where(_on_time())
-    per_city = (
-        rows.withColumn("day", F.timestamp_seconds("date"))
-        .withWatermark("day", f"{GRACE_SECONDS} seconds")
-        .groupBy("day", "cityid")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.unix_seconds("day").cast("int").alias("date"), "cityid", "row_count")
+    """Write (date, cityid, row_count) of each date once it is closed. Activity must land in the order of its arrival."""
+    # All rows move the clock; late ones are left out after it.
+    rows = _activity_stream(spark, landing_path, files_per_trigger).withWatermark("loaded_at", "0 seconds").where(_on_time())
+    counted = rows.select("date", "cityid", "loaded_at").groupBy("date", "cityid").applyInPandasWithState(
+        _count, COUNTS, "row_count bigint", "append", GroupStateTimeout.EventTimeTimeout
     )
-    return _append(per_city, counts_path, checkpoint_path)
+    return _append(counted, counts_path, checkpoint_path)
 
 
 def start_late_rows_stream(
     spark: SparkSession, landing_path: str, late_path: str, checkpoint_path: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
     """Write the rows that came too late to be counted."""
-    return _append(_activity_stream(spark, landing_path, files_per_trigger).where(~_on_time()), late_path, checkpoint_path)
+    rows = _activity_stream(spark, landing_path, files_per_trigger).where(F.col("loaded_at") < F.lit(END_OF_INPUT))
+    return _append(rows.where(~_on_time()), late_path, checkpoint_path)
 
 
 def end_input(spark: SparkSession, landing_path: str) -> None:
-    """Land a row of the last possible date, so that the next run closes all others. No activity may follow."""
-    marker = [(None, LAST_DATE, [], dt.datetime(1970, 1, 2))]
-    spark.createDataFrame(marker, ACTIVITY_SCHEMA).write.mode("append").parquet(landing_path)
+    """Land a row that arrives after every limit, so that the next run closes all dates. No activity may follow."""
+    spark.createDataFrame([(None, 0, [], END_OF_INPUT)], ACTIVITY_SCHEMA).write.mode("append").parquet(landing_path)
 
 
 def daily_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Rows and cities of every closed date."""
-    closed = spark.read.schema("date int, cityid int, row_count bigint").parquet(counts_path)
+    closed = spark.read.schema(COUNTS).parquet(counts_path)
     return closed.groupBy("date").agg(F.sum("row_count").alias("row_count"), F.count("cityid").alias("city_count"))
