@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from turnout.functions import haversine_m
-from turnout.operators.places import search_places, top_places, venues_in_range, searchable_cities
+from turnout.operators.places import nearest_in_range, nearest_places, search_places, searchable_cities, top_places, venues_in_range
 
 CITY_SCHEMA = "id int, name string, state string, latitude double, longitude double, area double"
 VENUE_SCHEMA = "place_id long, name string, category string, latitude double, longitude double"
@@ -84,3 +85,41 @@ def test_top_places_keeps_nearest_with_place_id_ties(spark):
     assert len(kept) == 50
     assert [r["place_id"] for r in kept] == list(range(100, 150))
     assert kept[-1]["rank"] == 50
+
+
+@pytest.mark.parametrize("limit", [1, 7, 50])
+def test_outward_search_equals_the_nearest_of_all(spark, limit):
+    cities = spark.createDataFrame(_cities(), CITY_SCHEMA)
+    crowd = [(20_000 + i, "Same spot", "x", 40.01, -74.01) for i in range(120)]  # ties at one distance
+    venues = spark.createDataFrame(_venues() + crowd, VENUE_SCHEMA)
+    candidates = spark.createDataFrame([(c, k) for c in range(1, 9) for k in ("*", "car")], "cityid int, keyword string")
+    got = {tuple(r) for r in nearest_places(candidates, cities, venues, limit).collect()}
+    want = {tuple(r) for r in top_places(search_places(candidates, cities, venues), limit).collect()}
+    assert got == want
+
+
+def test_outward_search_reads_few_venues_of_a_crowded_city(spark):
+    """Venues made up for the test fill a large city; the nearest ones come from its innermost cells."""
+    rnd = random.Random(3)
+    rows = [(i, "v", "x", 40 + rnd.uniform(-0.2, 0.2), -74 + rnd.uniform(-0.2, 0.2)) for i in range(20_000)]
+    near = nearest_in_range(searchable_cities(spark.createDataFrame(_cities()[:1], CITY_SCHEMA)), spark.createDataFrame(rows, VENUE_SCHEMA), 50)
+    assert near.count() == 50
+    joined = _join_rows(near._jdf.queryExecution().executedPlan())
+    assert joined and max(joined) < 2_000
+
+
+def _join_rows(plan) -> list[int]:
+    """What the joins of a finished plan returned."""
+    found, nodes = [], [plan]
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        if "Join" in name:
+            found.append(node.metrics().apply("numOutputRows").value())
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    return found

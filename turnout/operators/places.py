@@ -12,7 +12,10 @@ with every keyword:
    Each keyword is joined on its rarest trigram (by frequency among the names
    of venues in range) to the (city, trigram) index of the venue names, and the
    exact substring test filters the candidates. ``'*'`` matches every venue in
-   range through a pseudo-trigram that every venue carries.
+   range, which takes no names.
+
+Where only the nearest matches are wanted, ``'*'`` is searched outwards: counts per grid
+cell tell how far a city has to look for enough venues, and only cells up to there are read.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from turnout.functions import EARTH_RADIUS_M, haversine_m, search_radius_m, trig
 GRID_LEVELS = (0.05, 0.2, 1.0, 5.0)
 # A city uses the finest level whose bounding box needs at most this many cells.
 MAX_CELLS_PER_CITY = 36
+# The grid of the outward search is finer, as a city only reads its innermost cells.
+OUTWARD_LEVELS, OUTWARD_CELLS = (0.01, *GRID_LEVELS), 1024
 
 
 def current_places(places: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def _cell(value: Column, offset: float, size: float, count: int) -> Column:
     return F.least(F.greatest(F.floor((value + offset) / size), F.lit(0)), F.lit(count - 1)).cast("int")
 
 
-def _city_cells(cities: DataFrame) -> DataFrame:
+def _city_cells(cities: DataFrame, levels: tuple[float, ...] = GRID_LEVELS, max_cells: int = MAX_CELLS_PER_CITY) -> DataFrame:
     """Explode each city into the grid cells its spherical bounding box covers."""
     delta = (F.col("radius_m") + 1.0) / EARTH_RADIUS_M  # angular radius with a rounding margin
     lat_lo = F.col("latitude") - F.degrees(delta)
@@ -104,7 +109,7 @@ def _city_cells(cities: DataFrame) -> DataFrame:
         lon_lo.alias("lon_lo"), lon_hi.alias("lon_hi"), all_lon.alias("all_lon"),
     )
     spans = []
-    for level, size in enumerate(GRID_LEVELS):
+    for level, size in enumerate(levels):
         rows, cols = round(180 / size), round(360 / size)
         y0 = _cell(F.col("lat_lo"), 90.0, size, rows)
         y1 = _cell(F.col("lat_hi"), 90.0, size, rows)
@@ -114,9 +119,9 @@ def _city_cells(cities: DataFrame) -> DataFrame:
         spans.append((level, cols, y0, y1, x0, x1, (y1 - y0 + 1) * nx))
 
     # Finest level within the cell cap, else the coarsest.
-    chosen = F.lit(len(GRID_LEVELS) - 1)
+    chosen = F.lit(len(levels) - 1)
     for level, _, _, _, _, _, n in reversed(spans[:-1]):
-        chosen = F.when(n <= MAX_CELLS_PER_CITY, F.lit(level)).otherwise(chosen)
+        chosen = F.when(n <= max_cells, F.lit(level)).otherwise(chosen)
     c = c.withColumn("level", chosen)
 
     def pick(i: int) -> Column:
@@ -142,9 +147,9 @@ def _city_cells(cities: DataFrame) -> DataFrame:
     )
 
 
-def _place_cells(places: DataFrame) -> DataFrame:
+def _place_cells(places: DataFrame, levels: tuple[float, ...] = GRID_LEVELS) -> DataFrame:
     cells = []
-    for level, size in enumerate(GRID_LEVELS):
+    for level, size in enumerate(levels):
         rows, cols = round(180 / size), round(360 / size)
         cells.append(
             F.struct(
@@ -176,7 +181,34 @@ def venues_in_range(cities: DataFrame, venues: DataFrame) -> DataFrame:
     )
 
 
-# Pseudo-trigram that every venue carries and that the match-all keyword '*' joins on.
+def nearest_in_range(cities: DataFrame, venues: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` nearest venues in range of each city (cityid, place_id, distance_m, rank), ties by place_id.
+
+    A cell lies between two distances from the city: that of its centre less or plus
+    half its diagonal. Once the cells that end within some distance hold ``limit``
+    venues, no venue beyond it can be among the nearest.
+    """
+    located = venues.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    place_cells = _place_cells(located, OUTWARD_LEVELS)
+    cell = ["level", "cy", "cx"]
+    counts = place_cells.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"))
+    size = F.get(F.array(*[F.lit(x) for x in OUTWARD_LEVELS]), F.col("level"))
+    centre = haversine_m("city_lat", "city_lon", (F.col("cy") + 0.5) * size - 90, (F.col("cx") + 0.5) * size - 180)
+    reach = F.radians(size) * (EARTH_RADIUS_M * math.sqrt(0.5)) + 1  # half the diagonal, and rounding
+    around = _city_cells(cities, OUTWARD_LEVELS, OUTWARD_CELLS).join(counts, cell).withColumns(
+        {"begins": centre - reach, "ends": centre + reach}
+    )
+    inner = Window.partitionBy("cityid").orderBy("ends")
+    held = F.sum(F.when(F.col("ends") <= F.col("radius_m"), F.col("n")).otherwise(0)).over(inner)
+    enough = F.min(F.when(F.col("held") >= limit, F.col("ends"))).over(Window.partitionBy("cityid"))
+    needed = around.withColumn("held", held).withColumn("far", F.least(enough, F.col("radius_m"))).where("begins <= far")
+    dist = F.round(haversine_m("city_lat", "city_lon", "latitude", "longitude"), 0).cast("bigint").alias("distance_m")
+    near = place_cells.join(needed.drop("n"), cell).select("cityid", "place_id", "radius_m", dist).where("distance_m <= radius_m")
+    order = Window.partitionBy("cityid").orderBy("distance_m", "place_id")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit).drop("radius_m")
+
+
+# The keyword that matches every venue.
 MATCH_ALL = "*"
 
 
@@ -193,45 +225,64 @@ def search_places(
     A venue matches ``k`` when ``k = '*'`` or its lower-cased name contains the
     lower-cased ``k``. Returns (cityid, keyword, place_id, distance_m).
 
-    Each venue in range is indexed by its name's distinct trigrams plus the
-    pseudo-trigram ``'*'``; each keyword joins the index on one trigram (``'*'``
-    for the match-all keyword), so match-all and text keywords share one plan.
-
     ``vocabulary`` (a ``keyword`` column) may name a superset of the candidate
     keywords that is cheaper to compute, such as the dictionary's keywords; the
     trigram choice is then made from it instead of a second pass over the
     candidates.
     """
+    in_range = venues_in_range(searchable_cities(current_cities), venues)
+    everything = candidates.where(F.col("keyword") == MATCH_ALL).join(in_range, "cityid")
+    by_name = _named_matches(candidates, in_range, venues, vocabulary)
+    return by_name.unionByName(everything.select("cityid", "keyword", "place_id", "distance_m"))
+
+
+def nearest_places(
+    candidates: DataFrame,
+    current_cities: DataFrame,
+    venues: DataFrame,
+    limit: int = 50,
+    vocabulary: DataFrame | None = None,
+) -> DataFrame:
+    """The ``limit`` nearest matches of :func:`search_places` per (cityid, keyword), with their rank.
+
+    The match-all keyword, which every venue of a city matches, is searched outwards instead.
+    """
     cities = searchable_cities(current_cities)
-    in_range = venues_in_range(cities, venues)
-    named = in_range.join(venues.select("place_id", F.lower("name").alias("lname")), "place_id")
-    grams = F.array_union(F.array(F.lit(MATCH_ALL)), trigrams(F.col("lname")))
-    index = named.select("cityid", "place_id", "distance_m", F.explode(grams).alias("gram"))
+    by_name = top_places(_named_matches(candidates, venues_in_range(cities, venues), venues, vocabulary), limit)
+    everything = candidates.where(F.col("keyword") == MATCH_ALL)
+    near = nearest_in_range(cities.join(everything.select("cityid"), "cityid", "left_semi"), venues, limit)
+    return by_name.unionByName(everything.join(near, "cityid").select(*by_name.columns))
 
-    words = candidates.join(cities.select("cityid"), "cityid", "left_semi")
+
+def _named_matches(candidates: DataFrame, in_range: DataFrame, venues: DataFrame, vocabulary: DataFrame | None) -> DataFrame:
+    """(cityid, keyword, place_id, distance_m) of venues in range whose name contains the keyword.
+
+    Each venue in range is indexed by its name's distinct trigrams, and each keyword
+    joins the index on one of its own. Keywords of fewer than three code points have no
+    trigram. The keyword rule never produces them, but a direct caller may: they join on
+    the empty one, which every name has, and are checked exactly.
+    """
+    named = in_range.join(venues.select("place_id", F.lower("name").alias("lname")), "place_id")
+    index = named.select("cityid", "place_id", "distance_m", F.explode(F.array_union(F.array(F.lit("")), trigrams(F.col("lname")))).alias("gram"))
+    words = candidates.where(F.col("keyword") != MATCH_ALL)
     # The trigram each distinct keyword joins on: its rarest among the names in range.
     # Frequencies and choices are per distinct keyword -- a table far smaller than the
     # (city, keyword) candidates -- and both aggregate map-side before any shuffle.
     gram_freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     vocab_source = words if vocabulary is None else vocabulary
     vocab = vocab_source.select("keyword").distinct().withColumn("lkw", F.lower("keyword"))
-    kw_grams = F.when(F.col("keyword") == MATCH_ALL, F.array(F.lit(MATCH_ALL))).otherwise(trigrams(F.col("lkw")))
-    rarest = (
-        vocab.select("keyword", "lkw", F.explode(kw_grams).alias("gram"))
+    grams = F.when(F.length("lkw") < 3, F.array(F.lit(""))).otherwise(trigrams(F.col("lkw")))
+    chosen = (
+        vocab.select("keyword", "lkw", F.explode(grams).alias("gram"))
         .join(gram_freq, "gram", "left")
         .groupBy("keyword", "lkw")
         .agg(F.min_by("gram", F.struct(F.coalesce("freq", F.lit(0)), F.col("gram"))).alias("gram"))
     )
-    # Keywords shorter than three code points have no trigram. The keyword rule never
-    # produces them, but a direct caller may: they join on '*' and are checked exactly.
-    chosen = vocab.join(rarest, ["keyword", "lkw"], "left").select(
-        "keyword", "lkw", F.coalesce("gram", F.lit(MATCH_ALL)).alias("gram")
-    )
     hits = words.join(chosen, "keyword").join(index, ["cityid", "gram"])
     names = named.select("cityid", "place_id", "lname")
     return (
         hits.join(names, ["cityid", "place_id"])
-        .where((F.col("keyword") == MATCH_ALL) | F.col("lname").contains(F.col("lkw")))
+        .where(F.col("lname").contains(F.col("lkw")))
         .select("cityid", "keyword", "place_id", "distance_m")
     )
 

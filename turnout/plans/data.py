@@ -128,7 +128,9 @@ class AttendanceData:
 
     @cached_property
     def kept_places(self) -> DataFrame:
-        return pl.top_places(self.matches, PLACE_LIMIT)
+        return pl.nearest_places(
+            self.known_city_keywords, self.current_cities, self.current_places, PLACE_LIMIT, self.keyword_vocabulary
+        )
 
     @cached_property
     def city_venues(self) -> DataFrame:

@@ -77,7 +77,7 @@ def keyword_attendance_for(
         venues = pl.current_places(spark.read.parquet(source.places_path))
         events = ev.merge_event_snapshots(spark.read.parquet(source.place_events_path))
         candidates = city_kw.join(known, "cityid", "left_semi")
-        kept = pl.top_places(pl.search_places(candidates, current_cities, venues, vocabulary), source.place_limit)
+        kept = pl.nearest_places(candidates, current_cities, venues, source.place_limit, vocabulary)
         return ev.keyword_attendance(kept, events)
     requests = spark.read.parquet(source.requests_path)
     resolved = rs.resolve_retries(spark.read.parquet(source.responses_path))

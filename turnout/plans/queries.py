@@ -470,7 +470,7 @@ def sampled_report(spark: SparkSession, folder: str) -> DataFrame:
     inputs = rp.ReportInputs(groups, d.clean_tags, row_counts=keys)
     candidates = inputs.city_keywords.join(d.known_cities, "cityid", "left_semi")
     cities = pl.cities_of(d.current_cities, keys)
-    kept = pl.top_places(pl.search_places(candidates, cities, d.current_places, d.keyword_vocabulary), PLACE_LIMIT)
+    kept = pl.nearest_places(candidates, cities, d.current_places, PLACE_LIMIT, d.keyword_vocabulary)
     attendance = ev.keyword_attendance(kept, d.current_events)
     return rp.build_report(inputs, attendance, d.known_cities)
 
