@@ -1,7 +1,13 @@
-"""Helpers for keys that may hold a large share of all rows, and for classes of linked rows."""
+"""Helpers for keys that may hold a large share of all rows, classes of linked rows, and batches of texts."""
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +32,27 @@ def with_per_key(rows: DataFrame, keys: list[str], spread: str, **aggregates: tu
     return salted.join(spread_out, [*keys, "_salt"]).drop("_salt")
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system: Python workers live on between tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``size`` bytes of ``text``, so that a worker needs little memory; no text is cut."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            held = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, held + size, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+    hand_back_memory()
+
+
 def component_ids(edges: DataFrame) -> DataFrame:
     """(node, component_id) for every node of ``edges`` (a, b): the smallest node reachable by links."""
     nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node"))).distinct()

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from turnout.sources.scratch import scratch_path
 
+from .groups import text_slices
+
 BUCKETS = 1 << 15
 #: How far a declaration or an address is trusted: the chance that it names the true language.
 DECLARED_TRUST, ADDRESS_TRUST = 0.8, 0.7
@@ -80,7 +82,7 @@ def fit_text_model(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in text_slices(batches):
             names, lang_of = np.unique(np.array(batch.column("lang").to_pylist(), str), return_inverse=True)
             for row, bucket in trigram_buckets(batch.column("text")):
                 of = lang_of[row]
@@ -107,7 +109,7 @@ def score_texts(docs: DataFrame, languages: list[str], weights: np.ndarray) -> D
     share = INDEPENDENT_SHARE
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             seen, sums = np.zeros(batch.num_rows, np.int64), np.zeros((len(weights), batch.num_rows))
             for row, bucket in trigram_buckets(batch.column("text")):
                 seen += np.bincount(row, minlength=batch.num_rows)

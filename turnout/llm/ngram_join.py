@@ -7,8 +7,9 @@ one among the first few of each. Most shingles occur in one document only; they
 first in that order and match nothing, so they never travel beyond the count.
 
 1. Every distinct shingle is counted over the corpus. Shingles travel packed, a few
-   bytes each; one that is frequent within a batch is counted there and marked, so
-   that no task gets all its documents.
+   bytes each. Those that a sample shows to be in many documents count as frequent
+   without being sent, so that no task gets all their documents. A task holds the
+   shingles of one bucket at a time.
 2. Each document gets its shared shingles back, rarest first. Documents that share too
    few cannot link and are done. Equal sets become one row.
 3. Documents that share a prefix shingle are compared with the most typical one among
@@ -23,6 +24,7 @@ an empty result, and other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,17 @@ from pyspark.sql import functions as F
 
 from turnout.sources.scratch import scratch_path
 
-from .groups import component_ids, partitions, with_per_key
+from .groups import component_ids, hand_back_memory, partitions, text_slices, with_per_key
 from .shingles import mix, shingle_sets
 
-#: Frequencies are told apart up to this one; a shingle in as many documents of one batch is marked there.
+#: Frequencies are told apart up to this one, which a frequent shingle has.
 FREQUENT = 255
+#: A shingle is frequent if so many of about so many sampled documents hold it.
+SAMPLE_HOLDERS, SAMPLE = 20, 4096
+#: Buckets that a task works through one after the other.
+BUCKETS_PER_TASK = 4
+#: Places of shared shingles that a task gathers before it sends them on.
+GATHERED = 1 << 21
 LOW48 = np.uint64((1 << 48) - 1)
 #: The suffix filter compares, range by range of keys, whether two sets hold an even or odd number: one bit each in so many 64-bit words.
 RANGE_WORDS = 8
@@ -65,43 +73,56 @@ def _keys(data: bytes, bucket: int) -> np.ndarray:
     return full.view("<u8").ravel() | np.uint64(bucket << 48)
 
 
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
+    """The rows of every bucket; they arrive in the order of their buckets."""
+    yield from groupby((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["bucket"])
+    hand_back_memory()
+
+
+def frequent_shingles(docs: DataFrame) -> np.ndarray:
+    """The shingles that a sample of the documents shows to be in very many; a sorted array of bounded size."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            found = np.concatenate(list(shingle_sets(batch.column("text"))))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
+
+    n = max(docs.count(), 1)
+    sample = docs.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(n)) < SAMPLE)
+    held = sample.select("text").mapInArrow(shingles, "shingle bigint").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    found = held.where(F.col("n") >= SAMPLE_HOLDERS).select("shingle").toArrow()["shingle"]
+    return np.sort(found.to_numpy().view(np.uint64))
+
+
 def shared_shingles(docs: DataFrame, percent: int) -> DataFrame:
     """One row per document: doc_id, n, and where a link is possible its shared shingles, rarest first."""
     n_tasks = partitions(docs)
-    buckets = min(4 * n_tasks, 32_767)
+    buckets = min(BUCKETS_PER_TASK * n_tasks, 32_767)
+    frequent = frequent_shingles(docs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of a shingle bucket: per document its id, number of shingles here, and their keys.
 
         Rows with bucket -1 - k go to document bucket k: all documents with their set
-        sizes, and with the shingles that are frequent in this batch.
+        sizes and frequent shingles.
         """
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids = np.array(batch.column("doc_id").to_pylist(), np.int64)
-            sets = list(shingle_sets(batch.column("text")))
+        for part in text_slices(batches):
+            ids = part.column("doc_id").to_numpy()
+            sets = list(shingle_sets(part.column("text")))
             n = np.array([len(s) for s in sets])
             hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(ids)), n)
+            del sets
             bucket = ((hashes >> np.uint64(48)) * np.uint64(buckets) >> np.uint64(16)).astype(np.int16)
-            frequent = np.zeros(0, np.uint64)
-            if len(ids) >= FREQUENT:
-                values, counts = np.unique(hashes, return_counts=True)
-                frequent = values[counts >= FREQUENT]
-            marked = np.isin(hashes, frequent) if len(frequent) else np.zeros(len(hashes), bool)
-            rows = []
+            marked = np.isin(hashes, frequent)
             order = np.argsort(bucket, kind="stable")
             order = order[~marked[order]]
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            known = ((frequent >> np.uint64(48)) * np.uint64(buckets) >> np.uint64(16)).astype(np.int16)
-            for b in range(buckets):
-                part, own = order[ends[b] : ends[b + 1]], frequent[known == b]
-                if len(part) or len(own):
-                    holder = owner[part]
-                    cut = np.flatnonzero(np.diff(holder, prepend=-1))
-                    sizes = np.diff(np.append(cut, len(part)))
-                    keys = np.concatenate([hashes[part], own])  # those without a document are the marked ones
-                    rows.append(_row(b, ids[holder[cut]], sizes, keys & LOW48, np.zeros(0)))
+            rows = []
+            for b in np.flatnonzero(np.diff(ends)).tolist():
+                own = order[ends[b] : ends[b + 1]]
+                holder = owner[own]
+                cut = np.flatnonzero(np.diff(holder, prepend=-1))
+                rows.append(_row(b, ids[holder[cut]], np.diff(np.append(cut, len(own))), hashes[own] & LOW48, np.zeros(0)))
             # Set sizes are sent as a shingle of rank 0 whose key is the size.
             at = np.flatnonzero(marked)
             full = (hashes[at] & LOW48) | (bucket[at].astype(np.uint64) << np.uint64(48))
@@ -115,74 +136,74 @@ def shared_shingles(docs: DataFrame, percent: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From shingle buckets to document buckets: shingles of two documents or more, with their frequency."""
-        keys, docs, marked = [], [], []
-        for batch in batches:
-            through = []
-            for row in batch.to_pylist():
-                if row["bucket"] < 0:
-                    through.append(row)
-                    continue
-                own = _keys(row["keys"], row["bucket"])
-                holder = np.repeat(np.frombuffer(row["docs"], "<i8"), np.frombuffer(row["sizes"], "<i8"))
-                keys.append(own[: len(holder)])
-                docs.append(holder)
-                marked.append(own[len(holder) :])
-            if through:
-                yield pa.RecordBatch.from_pylist(through, schema=_ARROW_PACKED)
-        if keys:
+        gathered: list[tuple[np.ndarray, ...]] = []
+
+        def sent() -> Iterator[pa.RecordBatch]:
+            if gathered:
+                doc, key, rank = (np.concatenate(c) for c in zip(*gathered, strict=True))
+                gathered.clear()
+                if len(doc):
+                    yield pa.RecordBatch.from_pylist(_to_documents(doc, key, rank, buckets), schema=_ARROW_PACKED)
+
+        for bucket, found in _by_bucket(batches):
+            if bucket < 0:
+                yield pa.RecordBatch.from_pylist(list(found), schema=_ARROW_PACKED)
+                continue
+            keys, docs = [], []
+            for row in found:
+                keys.append(_keys(row["keys"], bucket))
+                docs.append(np.repeat(np.frombuffer(row["docs"], "<i8"), np.frombuffer(row["sizes"], "<i8")))
             key, doc = np.concatenate(keys), np.concatenate(docs)
             del keys, docs
             order = np.argsort(key)
             key, doc = key[order], doc[order]
-            cut = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-            times = np.diff(np.append(cut, len(key)))
-            rank = np.minimum(times, FREQUENT)
-            rank[np.isin(key[cut], np.concatenate(marked))] = FREQUENT
-            rank = np.repeat(rank, times)
+            times = np.diff(np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])))
+            rank = np.repeat(np.minimum(times, FREQUENT), times)
             shared = rank > 1
-            rows = _to_documents(doc[shared], key[shared], rank[shared], buckets)
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_PACKED)
+            gathered.append((doc[shared], key[shared], rank[shared]))
+            if sum(len(g[0]) for g in gathered) > GATHERED:
+                yield from sent()
+        yield from sent()
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents of a bucket with their shared shingles, rarest first."""
-        keys, docs, ranks = [], [], []
-        for batch in batches:
-            for row in batch.to_pylist():
+        for _, found in _by_bucket(batches):
+            keys, docs, ranks = [], [], []
+            for row in found:
                 own = np.frombuffer(row["keys"], np.uint8).reshape(-1, 6)
-                high = np.frombuffer(row["sizes"], "<u2")
                 full = np.zeros((len(own), 8), np.uint8)
-                full[:, :6], full[:, 6:] = own, high.view(np.uint8).reshape(-1, 2)
+                full[:, :6], full[:, 6:] = own, np.frombuffer(row["sizes"], "<u2").view(np.uint8).reshape(-1, 2)
                 keys.append(full.view("<u8").ravel())
                 docs.append(np.frombuffer(row["docs"], "<i8"))
                 ranks.append(np.frombuffer(row["ranks"], np.uint8))
-        if not keys:
-            return
-        key, doc, rank = np.concatenate(keys), np.concatenate(docs), np.concatenate(ranks)
-        del keys, docs, ranks
-        place = np.lexsort((key, rank, doc))
-        key, doc, rank = key[place], doc[place], rank[place]
-        cut = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-        rows = []
-        for a, b in zip(cut.tolist(), np.append(cut[1:], len(doc)).tolist(), strict=True):
-            n = int(key[a])
-            items = key[a + 1 : b][rank[a + 1 : b] > 0]
-            row = {"doc_id": int(doc[a]), "n": n}
-            if n and 100 * len(items) >= percent * n:
-                with np.errstate(over="ignore"):
-                    row["set_key"] = int(mix(items).sum(dtype=np.uint64).view(np.int64)) if len(items) == n else None
-                row["items"] = items.view(np.int64)
-                odd = np.bincount((items % np.uint64(64 * RANGE_WORDS)).astype(np.int64), minlength=64 * RANGE_WORDS) & 1
-                row["odd"] = np.packbits(odd.astype(bool)).view(np.int64)
-            rows.append(row)
-            if len(rows) == 2000:
+            key, doc, rank = np.concatenate(keys), np.concatenate(docs), np.concatenate(ranks)
+            del keys, docs, ranks
+            place = np.lexsort((key, rank, doc))
+            key, doc, rank = key[place], doc[place], rank[place]
+            cut = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+            rows = []
+            for a, b in zip(cut.tolist(), np.append(cut[1:], len(doc)).tolist(), strict=True):
+                n = int(key[a])
+                items = key[a + 1 : b][rank[a + 1 : b] > 0]
+                row = {"doc_id": int(doc[a]), "n": n}
+                if n and 100 * len(items) >= percent * n:
+                    with np.errstate(over="ignore"):
+                        row["set_key"] = int(mix(items).sum(dtype=np.uint64).view(np.int64)) if len(items) == n else None
+                    row["items"] = items.view(np.int64)
+                    odd = np.bincount((items % np.uint64(64 * RANGE_WORDS)).astype(np.int64), minlength=64 * RANGE_WORDS) & 1
+                    row["odd"] = np.packbits(odd.astype(bool)).view(np.int64)
+                rows.append(row)
+                if len(rows) == 2000:
+                    yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SETS)
+                    rows = []
+            if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SETS)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SETS)
 
-    packed = docs.select("doc_id", "text").mapInArrow(pack, PACKED).repartition(n_tasks, "bucket")
-    counted = packed.mapInArrow(count, PACKED).repartition(n_tasks, "bucket")
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(n_tasks, "bucket").sortWithinPartitions("bucket")
+
+    packed = dealt(docs.select("doc_id", "text").mapInArrow(pack, PACKED))
+    counted = dealt(packed.mapInArrow(count, PACKED))
     return counted.mapInArrow(order, "doc_id bigint, n bigint, set_key bigint, items array<bigint>, odd array<bigint>")
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from turnout.sources.scratch import scratch_path
 
+from .groups import text_slices
 from .tokens import load_encoder
 
 PIECE_SCHEMA = (
@@ -71,7 +72,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, seen = load_encoder(tokenizer_path), TaskContext.get().partitionId(), Counter()
         end = end_id.to_bytes(4, "little")
-        for batch in batches:
+        for batch in text_slices(batches):
             rows = []
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):

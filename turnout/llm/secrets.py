@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from turnout.sources.scratch import scratch_path
 
+from .groups import text_slices
+
 #: Patterns by kind, the least length of their group 2 or whole match, in the order in which equal starts are listed.
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -94,7 +96,7 @@ def scan_candidates(docs: DataFrame, id_col: str, text_col: str, repository_col:
             + [("value", pa.string()), ("value_start", pa.int32()), ("near", pa.list_(pa.int64()))]
         )
         names = [f.name for f in kind]
-        for batch in batches:
+        for batch in text_slices(batches):
             spans = []
             for raw in batch.column("text").cast(pa.binary()).to_pylist():
                 raw = raw or b""
@@ -198,13 +200,13 @@ def redact_live(
 ) -> DataFrame:
     """``docs`` with the value of every live span replaced by ``mark``; examples stay.
 
-    Spans are cut from the back, so that earlier places stay valid; a value inside an
+    Rows that share an id must have the same text. Spans are cut from the back, so that earlier places stay valid; a value inside an
     already replaced one is skipped.
     """
     live = found.select(
         F.col("doc_id").alias("found_id"),
         F.transform(F.filter("spans", lambda s: s["live"]), lambda s: F.struct(s["value_start"], s["end"])).alias("cuts"),
-    ).where(F.size("cuts") > 0)
+    ).where(F.size("cuts") > 0).dropDuplicates(["found_id"])  # rows of one id have the spans of all
     # Written, so that Spark knows its size: a small table spares the texts a shuffle.
     path = scratch_path(docs.sparkSession, "secret-cuts")
     live.write.parquet(path)

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 WORDS = 5
 #: Bytes of text that are hashed at a time; a longer text is hashed alone.
-STEP = 1 << 21
+STEP = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)

@@ -48,9 +48,9 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """The same ids for tokenizers with independent words; remembers at most ``limit`` words."""
+    """The same ids for tokenizers with independent words; remembers words in about ``limit`` bytes."""
 
-    def __init__(self, tokenizer, limit: int = 800_000):
+    def __init__(self, tokenizer, limit: int = 32 << 20):
         super().__init__(tokenizer)
         self._words = _Words(tokenizer, limit)
 
@@ -69,10 +69,12 @@ class _Words(dict):
         super().__init__()
         self._tokenizer, self._model, self._limit = tokenizer, tokenizer.model, limit
         self._letters = _byte_letters()
+        self._bytes = 0
 
     def trim(self) -> None:
-        if len(self) > self._limit:
+        if self._bytes > self._limit:
             self.clear()
+            self._bytes = 0
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
@@ -88,6 +90,7 @@ class _Words(dict):
                 raw = lower if lower.isascii() else "".join(map(self._letters.__getitem__, lower.encode()))
                 value = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(raw)])
         self[word] = value
+        self._bytes += len(word) + len(value) + 180  # two objects and their place in the dictionary
         return value
 
 
