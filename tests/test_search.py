@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnout.functions import haversine_m
+from turnout.operators import places
 from turnout.operators.places import nearest_in_range, nearest_places, search_places, searchable_cities, top_places, venues_in_range
 
 CITY_SCHEMA = "id int, name string, state string, latitude double, longitude double, area double"
@@ -78,6 +79,19 @@ def test_keyword_match_is_case_insensitive_substring_and_star_takes_all(spark):
     assert any(k == "ca" for _, k, _, _ in got)
 
 
+def test_signatures_rule_out_names_that_share_one_trigram(spark):
+    """Names made up for the test all hold each trigram of "harbour", but few hold them all."""
+    cities = spark.createDataFrame(_cities()[:1], CITY_SCHEMA)
+    rnd = random.Random(5)
+    parts = ["har", "arb", "rbo", "bou", "our"]
+    names = [" ".join(rnd.sample(parts, 2)) for _ in range(2000)] + ["Harbour hall"] * 40
+    venues = spark.createDataFrame([(i, n, "x", 40.0, -74.0) for i, n in enumerate(names)], VENUE_SCHEMA)
+    candidates = spark.createDataFrame([(1, "harbour")], "cityid int, keyword string")
+    hits, _ = places._name_candidates(candidates, venues_in_range(searchable_cities(cities), venues), venues, None)
+    assert hits.count() == 40  # one trigram alone leaves several hundred
+    assert search_places(candidates, cities, venues).count() == 40
+
+
 def test_top_places_keeps_nearest_with_place_id_ties(spark):
     rows = [(1, "k", 100 + i, 10 * (i // 2)) for i in range(60)]
     matches = spark.createDataFrame(rows, "cityid int, keyword string, place_id long, distance_m long")

@@ -1,6 +1,6 @@
 """Column expressions used across the operators; all of them stay JVM-side."""
 
-from turnout.functions.keywords import split_keywords, is_valid_keyword, clean_keywords, trigrams
+from turnout.functions.keywords import split_keywords, is_valid_keyword, clean_keywords, trigram_signature, trigrams
 from turnout.functions.geo import EARTH_RADIUS_M, search_radius_m, haversine_m
 from turnout.functions.timeparse import event_day, start_instant, week_start, START_TIME_FORM
 from turnout.functions.placeholder import placeholder_value
@@ -16,6 +16,7 @@ __all__ = [
     "split_keywords",
     "is_valid_keyword",
     "clean_keywords",
+    "trigram_signature",
     "trigrams",
     "EARTH_RADIUS_M",
     "search_radius_m",

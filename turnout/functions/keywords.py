@@ -36,3 +36,11 @@ def trigrams(s: Column) -> Column:
         n >= 3,
         F.array_distinct(F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(s, i, 3))),
     ).otherwise(F.array().cast("array<string>"))
+
+
+def trigram_signature(s: Column) -> Column:
+    """One bit of 64 per trigram of ``s``: a text holds all bits of every text that it contains."""
+    def add(bits: Column, gram: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(gram), F.lit(64)).cast("int")))
+
+    return F.aggregate(trigrams(s), F.lit(0).cast("bigint"), add)

@@ -14,11 +14,8 @@ from turnout.functions import event_day, start_instant
 
 EVENT_COLUMNS = ("event_id", "place_id", "name", "attending_count", "start_time", "fetched_at")
 
-# Newest fetch first; among fetches at the same instant the larger count (null lowest).
-def _newest() -> F.Column:
-    return F.struct(
-        F.col("fetched_at"), F.col("attending_count"), F.col("place_id"), F.col("name"), F.col("start_time")
-    )
+#: Orders the fetches of an event: the later one counts, at the same instant the larger count (null lowest).
+NEWEST = ("fetched_at", "attending_count", "place_id", "name", "start_time")
 
 
 def merge_event_snapshots(fetches: DataFrame, current: DataFrame | None = None) -> DataFrame:
@@ -34,7 +31,7 @@ def merge_event_snapshots(fetches: DataFrame, current: DataFrame | None = None)
     row = F.struct("place_id", "name", "attending_count", "start_time", "fetched_at")
     return (
         rows.groupBy("event_id")
-        .agg(F.max_by(row, _newest()).alias("e"))
+        .agg(F.max_by(row, F.struct(*NEWEST)).alias("e"))
         .select("event_id", "e.place_id", "e.name", "e.attending_count", "e.start_time", "e.fetched_at")
     )
 

@@ -10,8 +10,9 @@ with every keyword:
    join by size. The exact haversine distance then filters the candidates.
 2. Text: a keyword can only occur in a name that contains each of its trigrams.
    Each keyword is joined on its rarest trigram (by frequency among the names
-   of venues in range) to the (city, trigram) index of the venue names, and the
-   exact substring test filters the candidates. ``'*'`` matches every venue in
+   of venues in range) to the (city, trigram) index of the venue names. A signature of
+   all trigrams of a name, one long, then rules out most names that lack one of the
+   others, and the exact substring test decides on the rest. ``'*'`` matches every venue in
    range, which takes no names.
 
 Where only the nearest matches are wanted, ``'*'`` is searched outwards: counts per grid
@@ -25,7 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.functions import EARTH_RADIUS_M, haversine_m, search_radius_m, trigrams
+from turnout.functions import EARTH_RADIUS_M, haversine_m, search_radius_m, trigram_signature, trigrams
 
 # Cell sizes in degrees of the spatial grid, finest first. Each divides both 180 and 360.
 GRID_LEVELS = (0.05, 0.2, 1.0, 5.0)
@@ -262,8 +263,21 @@ def _named_matches(candidates: DataFrame, in_range: DataFrame, venues: DataFrame
     trigram. The keyword rule never produces them, but a direct caller may: they join on
     the empty one, which every name has, and are checked exactly.
     """
-    named = in_range.join(venues.select("place_id", F.lower("name").alias("lname")), "place_id")
-    index = named.select("cityid", "place_id", "distance_m", F.explode(F.array_union(F.array(F.lit("")), trigrams(F.col("lname")))).alias("gram"))
+    hits, names = _name_candidates(candidates, in_range, venues, vocabulary)
+    return (
+        hits.join(names, ["cityid", "place_id"])
+        .where(F.col("lname").contains(F.col("lkw")))
+        .select("cityid", "keyword", "place_id", "distance_m")
+    )
+
+
+def _name_candidates(
+    candidates: DataFrame, in_range: DataFrame, venues: DataFrame, vocabulary: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Venues that may match each city keyword by their trigrams, and the names of all venues in range."""
+    lname = F.lower("name").alias("lname")
+    named = in_range.join(venues.select("place_id", lname, trigram_signature(F.lower("name")).alias("signature")), "place_id")
+    index = named.select("cityid", "place_id", "distance_m", "signature", F.explode(F.array_union(F.array(F.lit("")), trigrams(F.col("lname")))).alias("gram"))
     words = candidates.where(F.col("keyword") != MATCH_ALL)
     # The trigram each distinct keyword joins on: its rarest among the names in range.
     # Frequencies and choices are per distinct keyword -- a table far smaller than the
@@ -278,13 +292,10 @@ def _named_matches(candidates: DataFrame, in_range: DataFrame, venues: DataFrame
         .groupBy("keyword", "lkw")
         .agg(F.min_by("gram", F.struct(F.coalesce("freq", F.lit(0)), F.col("gram"))).alias("gram"))
     )
-    hits = words.join(chosen, "keyword").join(index, ["cityid", "gram"])
-    names = named.select("cityid", "place_id", "lname")
-    return (
-        hits.join(names, ["cityid", "place_id"])
-        .where(F.col("lname").contains(F.col("lkw")))
-        .select("cityid", "keyword", "place_id", "distance_m")
-    )
+    wanted = chosen.withColumn("wanted", trigram_signature(F.col("lkw")))
+    hits = words.join(wanted, "keyword").join(index, ["cityid", "gram"])
+    hits = hits.where(F.col("signature").bitwiseAND(F.col("wanted")) == F.col("wanted"))
+    return hits.drop("signature", "wanted"), named.select("cityid", "place_id", "lname")
 
 
 def top_places(matches: DataFrame, limit: int = 50) -> DataFrame:

@@ -1,7 +1,7 @@
 """Event fetches streamed into the current-events table, and keyword attendance kept current.
 
 Both tables only grow: a micro-batch appends what it brings, and readers take the
-newest state per key. Applying the same micro-batch twice changes nothing.
+newest state per key, or sum signed changes. Applying a micro-batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.operators import events as ev
-from turnout.plans.upsert import append_rows, read_if_exists
+from turnout.plans.upsert import GrowingTable
 from turnout.streaming.schemas import PLACE_EVENTS_SCHEMA
 
 
@@ -20,12 +20,11 @@ class EventTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.stored = GrowingTable(spark, path)
 
     def fetches(self) -> DataFrame | None:
         """All merged fetches, several per event."""
-        df = read_if_exists(self.spark, self.path)
-        return None if df is None else df.select(*ev.EVENT_COLUMNS)
+        return self.stored.read()
 
     def current(self) -> DataFrame | None:
         """One row per event, from its newest fetch."""
@@ -34,12 +33,11 @@ class EventTable:
 
     def merge(self, fetches: DataFrame) -> None:
         """Add the newest fetch per event of a batch; adding the same fetches again changes nothing."""
-        append_rows(ev.merge_event_snapshots(fetches.select(*ev.EVENT_COLUMNS)), self.path)
+        self.stored.append(ev.merge_event_snapshots(fetches))
 
-    def compacted(self, path: str) -> EventTable:
-        """A copy at ``path`` that holds the newest fetch of each event only; later merges go there."""
-        append_rows(self.current(), path)
-        return EventTable(self.spark, path)
+    def compact(self, more_than: int = 1) -> None:
+        """Keep the newest fetch of each event only; merges may go on meanwhile."""
+        self.stored.compact(ev.merge_event_snapshots, more_than)
 
 
 def _event_source(spark: SparkSession, landing_path: str, files_per_trigger: int) -> DataFrame:
@@ -75,45 +73,44 @@ class KeywordAttendanceSink:
     """(cityid, keyword, attendance) kept current for fixed kept venues as events change.
 
     ``kept`` is (cityid, keyword, place_id): the venues each city keyword keeps,
-    computed once from the static tables. The sink starts with every such pair
-    at 0; each micro-batch recomputes only the pairs whose venues it touched.
+    computed once from the static tables. Every such pair starts at 0. A micro-batch adds
+    signed changes: what its events counted before is taken from their old venue, and what
+    they count now is given to their new one. Events outside the batch are not read again.
     """
 
     def __init__(self, spark: SparkSession, kept: DataFrame, events: EventTable, path: str):
         self.spark = spark
         self.kept = kept
         self.events = events
-        self.path = path
+        self.changes = GrowingTable(spark, path)
 
     def initialise(self) -> None:
-        if read_if_exists(self.spark, self.path) is None:
-            zero = self.kept.select("cityid", "keyword").distinct().withColumn("attendance", F.lit(0).cast("bigint"))
-            append_rows(zero.withColumn("batch_id", F.lit(-1).cast("bigint")), self.path)
+        if self.changes.read() is None:
+            zero = self.kept.select("cityid", "keyword").distinct().withColumn("change", F.lit(0).cast("bigint"))
+            self.changes.append(zero.withColumn("batch_id", F.lit(-1).cast("bigint")))
 
     def apply(self, fetches: DataFrame, batch_id: int) -> None:
-        # The venues a batch touches are recorded under its id before the event
-        # merge, so a replay after a failure recomputes the same pairs even
-        # though the merge has already moved events away from their old venues.
-        touched_path = f"{self.path}_touched/batch_id={batch_id}"
-        touched_places = read_if_exists(self.spark, touched_path)
-        if touched_places is None:
-            stored = self.events.fetches()
-            ids = fetches.select("event_id").distinct()
-            before = fetches.select("place_id")
-            if stored is not None:
-                before = before.unionByName(stored.join(ids, "event_id", "left_semi").select("place_id"))
-            before.distinct().write.mode("overwrite").parquet(touched_path)
-            touched_places = self.spark.read.parquet(touched_path)
+        # Changes are written before the events. A batch that is repeated after a stop finds
+        # them under its id, or the old counts still in place.
+        if self.changes.read().where(F.col("batch_id") == batch_id).isEmpty():
+            self.changes.append(self._pair_changes(fetches).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         self.events.merge(fetches)
-        pairs = self.kept.join(touched_places, "place_id", "left_semi").select("cityid", "keyword").distinct()
-        venues = self.kept.join(pairs, ["cityid", "keyword"], "left_semi")
-        fresh = ev.keyword_attendance(venues, self.events.current())
-        append_rows(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path)
+
+    def _pair_changes(self, fetches: DataFrame) -> DataFrame:
+        """What ``fetches`` add to each pair, given the events merged so far."""
+        stored, count = self.events.fetches(), F.coalesce("attending_count", F.lit(0))
+        counts = ev.merge_event_snapshots(fetches).select("place_id", count.alias("change"))
+        if stored is not None:
+            before = ev.merge_event_snapshots(stored.join(fetches.select("event_id").distinct(), "event_id", "left_semi"))
+            after = ev.merge_event_snapshots(fetches, before)
+            counts = after.select("place_id", count.alias("change")).unionByName(before.select("place_id", (-count).alias("change")))
+        venues = counts.groupBy("place_id").agg(F.sum("change").alias("change")).where("change <> 0")
+        pairs = self.kept.join(venues, "place_id").groupBy("cityid", "keyword")
+        return pairs.agg(F.sum("change").cast("bigint").alias("change")).where("change <> 0")
 
     def table(self) -> DataFrame:
-        """The attendance that the last micro-batch touching a pair gave it."""
-        rows = self.spark.read.parquet(self.path)
-        return rows.groupBy("cityid", "keyword").agg(F.max_by("attendance", "batch_id").alias("attendance"))
+        """The sum of all changes of each pair."""
+        return self.changes.read().groupBy("cityid", "keyword").agg(F.sum("change").alias("attendance"))
 
 
 def start_keyword_attendance_stream(
