@@ -106,6 +106,31 @@ def assign_batches(place_reqs: DataFrame, event_reqs: DataFrame, batch_size: int
     return placed.select("cityid", "kind", "keyword", "chunk_no", F.col("batch").alias("batch_no"), F.col("place").alias("slot"))
 
 
+def next_requests(place_reqs: DataFrame, found: DataFrame, sent: DataFrame, size: int = 50) -> DataFrame:
+    """Requests that nobody sent yet, in batches that follow those logged in ``sent``.
+
+    ``place_reqs`` are the searches that the city keywords need (:func:`place_requests`), and
+    ``found`` holds the venue ids of answered ones (cityid, keyword, place_ids). Each search
+    returns a bounded list, so the venues of a keyword are few.
+    """
+    pair, kind = ["cityid", "keyword"], F.col("kind")
+    searches = place_reqs.join(sent.where(kind == "place").select(*pair), pair, "left_anti")
+    asked = sent.where(kind == "event").select(*pair, F.explode(F.split(F.col("params")["ids"], ",")).alias("id"))
+    asked = asked.select(*pair, F.col("id").try_cast("bigint").alias("place_id"))
+    venues = found.select(*pair, F.explode("place_ids").alias("place_id")).distinct().join(asked, [*pair, "place_id"], "left_anti")
+    ranked = venues.withColumn("rank", F.row_number().over(Window.partitionBy(*pair).orderBy("place_id")))
+    lookups = event_requests(chunk_place_ids(ranked, size))
+    new = searches.select("cityid", F.lit("place").alias("kind"), "keyword", F.lit(0).alias("chunk_no"), "params").unionByName(
+        lookups.select("cityid", F.lit("event").alias("kind"), "keyword", "chunk_no", "params")
+    )
+    placed = _in_batches(new, [F.encode("keyword", "UTF-8"), F.col("chunk_no")], size)
+    logged = sent.groupBy("cityid", "kind").agg((F.max("batch_no") + 1).alias("first"))
+    batch = (F.coalesce("first", F.lit(0)) + F.col("batch")).cast("bigint").alias("batch_no")
+    return placed.join(logged, ["cityid", "kind"], "left").select(
+        "cityid", "kind", batch, F.col("place").alias("slot"), "keyword", "chunk_no", "params"
+    )
+
+
 def resend_batches(failed: DataFrame, batch_size: int = 50) -> DataFrame:
     """Pack failed requests into new full batches per city and kind, in the order in which they were sent."""
     placed = _in_batches(failed, [F.col("batch_no"), F.col("slot")], batch_size)

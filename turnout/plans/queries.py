@@ -17,6 +17,7 @@ from turnout.operators import events as ev
 from turnout.operators import keywords as kw
 from turnout.operators import model as md
 from turnout.operators import places as pl
+from turnout.operators import planning as pn
 from turnout.operators import report as rp
 from turnout.operators import requests as rq
 from turnout.operators import responses as rs
@@ -24,6 +25,7 @@ from turnout.operators import sketches as sk
 from turnout.plans import incremental as inc
 from turnout.plans import jobs
 from turnout.plans.data import PLACE_LIMIT, AttendanceData
+from turnout.plans.event_calendar import EventCalendar
 from turnout.plans.event_sync import EventSync
 from turnout.sources import scratch_path, write_new_table
 from turnout.sources.scratch import checkpoint_root
@@ -206,6 +208,25 @@ def category_attendance(spark: SparkSession, folder: str) -> DataFrame:
     return ev.category_attendance(d.city_venues, d.current_places, d.current_events)
 
 
+def attendance_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance by nation, state and city, per month and in all, each event counted once."""
+    d = _data(spark, folder)
+    return pn.attendance_rollup(d.city_venues, d.current_cities, d.current_events)
+
+
+def tag_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Interest tags with the attendance of the events behind them, each event counted once per tag."""
+    d = _data(spark, folder)
+    inputs = d.report_inputs
+    return pn.tag_attendance(d.current_tags, inputs.key_tags, inputs.city_tag_keywords, d.kept_places, d.current_events)
+
+
+def upcoming_events_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The next event for each city, date and keyword of the activity."""
+    d = _data(spark, folder)
+    return pn.upcoming_events(d.report_inputs.key_keywords(), d.kept_places, d.current_events)
+
+
 def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
     """Venues referenced by current events but missing from the directory."""
     d = _data(spark, folder)
@@ -612,6 +633,22 @@ def event_table_with_responses(spark: SparkSession, folder: str) -> DataFrame:
     return sync.table.current().select("event_id", "place_id", "name", "attending_count", "start_time", "fetched_at")
 
 
+def next_service_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Place searches never sent, and event requests for found venues that nobody asked about."""
+    d = _data(spark, folder)
+    return rq.next_requests(d.place_requests, rs.parse_place_ids(d.paired_responses), d.api_requests)
+
+
+def calendar_event_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of a time range from a calendar table, into which later fetches are merged after earlier ones."""
+    d = _data(spark, folder)
+    calendar = EventCalendar(spark, scratch_path(spark, "event_calendar"))
+    later = F.col("fetched_at") >= F.timestamp_seconds(F.lit(REFRESH_FROM))
+    calendar.merge(d.place_events.where(~later))
+    calendar.merge(d.place_events.where(later))
+    return calendar.between(RANGE_LO, RANGE_HI).select("event_id", "place_id", "attending_count", "start_time", "day")
+
+
 def failed_request_resend(spark: SparkSession, folder: str) -> DataFrame:
     """Requests without a usable answer, with the reason, packed into new batches."""
     d = _data(spark, folder)
