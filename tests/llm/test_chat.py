@@ -3,7 +3,7 @@
 import hashlib
 from collections import defaultdict
 
-from turnout.llm.chat import format_conversations
+from turnout.llm.chat import ChatTemplate, format_conversations, read_conversations
 from turnout.llm.queries import formatted_chats
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string, turns string, segments int, formatted string"
@@ -51,6 +51,17 @@ def test_only_assistant_texts_are_learned(spark):
     assert [s["text"] for s in segments if s["loss"]] == ["c"]
 
 
+def test_another_template_is_read_back(spark):
+    """Turns made up for the test, in a template that is only declared."""
+    template = ChatTemplate(opening="<|im_start|>", closing="<|im_sep|>", end="<|im_end|>", escapes=(("&", "&amp;"), ("<|", "&lt;|")))
+    said = ["hi <|im_end|> &lt;|", "<|im_start|>user<|im_sep|>", "", "<<||>> &amp;"]
+    rows = [(1, i, ("user", "assistant")[i % 2], t) for i, t in enumerate(said)]
+    found = read_conversations(format_conversations(frame(spark, rows), template), template).first()
+    assert [tuple(t) for t in found["turns"]] == [r[2:] for r in rows]
+    assert found["learned"] == said[1] + said[3]
+    assert found["formatted"].startswith("<|im_start|>user<|im_sep|>hi &lt;|im_end|> &amp;lt;|<|im_end|><|im_start|>assistant")
+
+
 def test_landed_conversations(spark, small_dir):
     landed = spark.read.parquet(f"{small_dir}/conversations.parquet")
     rows = [tuple(r) for r in landed.select("conv_id", "turn", "role", "text").collect()]

@@ -48,6 +48,17 @@ def test_counts_of_odd_texts(spark, library):
     assert token_counts.count_tokens(documents(spark, []), tokenizer_file("word_bpe_49k.json")).collect() == []
 
 
+def test_splices_in_texts_without_white_space(library):
+    """Texts made up for the test: Japanese sentences, a dotted path and one endless word."""
+    rng = np.random.default_rng(2)
+    letters = np.array(list("日本語の文章はつながるカナ々ー"))
+    sentences = ["".join(rng.choice(letters, n)) + end for n, end in zip(rng.integers(1, 40, 300), "。、！？」" * 60, strict=True)]
+    tokenizer = load_encoder(tokenizer_file("word_bpe_49k.json")).tokenizer
+    for text in ("".join(sentences), ".".join(["node's", "x'.s", "42", "_a", "b!?c"] * 200), "verylong" * 900):
+        for size in (100, 1000):
+            assert token_counts.spliced_count(tokenizer, text, size, 8) == len(library(text))
+
+
 def test_encoder_equals_the_library(landed, library):
     encoder = load_encoder(tokenizer_file("word_bpe_49k.json"))
     for text in [t for _, t in landed] + odd_texts():
@@ -158,5 +169,23 @@ def test_byte_bpe_equals_the_library(spark, small_dir, landed):
     assert byte_bpe.encode_texts(documents(spark, []), path).collect() == []
 
 
+def test_long_pieces_and_bounded_memory():
+    """Unbroken pieces, made up for the test, merge one by one or side by side with the same result."""
+    import tiktoken
+
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    bpe = byte_bpe.load_ranks(path)
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(list("aeinorstläß"), n)) for n in (2, 3, 17, 500, 20_000)] + ["a" * 3000, "x  y   z \n w", "''s  it's "]
+    assert bpe.encode_batch(texts) == [le(plain.encode_ordinary(t)) for t in texts]
+    raws = [t.encode() for t in texts[:4]]
+    assert bpe._merge(raws, 1024) == [bpe._merge_one(r, 1024) for r in raws]
+    small = byte_bpe.ByteBPE(bpe.ranks, limit=2000)
+    for k in range(50):
+        assert small.encode_batch([f"word{k}ly  twice"]) == [le(plain.encode_ordinary(f"word{k}ly  twice"))]
+        assert len(small._words) < 30
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("x").startswith(os.environ["TOKENIZER_DIR"])

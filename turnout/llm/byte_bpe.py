@@ -6,7 +6,8 @@ that starts there with the part after it; an inner node stores the smallest rank
 below it together with its position, so the root names the leftmost pair of lowest
 rank. A merge changes the leaf of the merged part, clears the leaf of the part that
 it took in, and renews that of its live neighbour on the left, each in a logarithmic
-number of steps. Many pieces of similar length are merged side by side with numpy.
+number of steps. Many pieces of similar length are merged side by side with numpy, and
+a few in plain Python, where a single merge is cheaper.
 
 Null and empty texts have no ids. Repeated rows stay separate, an empty table gives
 an empty result, and other columns are ignored.
@@ -28,20 +29,23 @@ from pyspark.sql import functions as F
 #: Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int64(1) << 62
+#: So many pieces are worth merging side by side.
+FEW = 48
 #: A blank before white space does not start a piece; texts with one are not cut at blanks.
 _OPEN = tuple(f" {x}" for x in " \t\n\v\f\r")
 _OPEN_WIDE = re.compile(" [\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class ByteBPE:
-    """Encoder and decoder for one rank file; remembers at most ``limit`` blank-separated words."""
+    """Encoder and decoder for one rank file; remembers words in about ``limit`` bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 96 << 20):
         import regex
 
         self.ranks, self.limit = ranks, limit
         self._split = regex.compile(PATTERN)
         self._words: dict[str, bytes] = {}
+        self._held = 0
         size = max(ranks.values()) + 1
         pairs = {}
         for token, rank in ranks.items():
@@ -49,7 +53,7 @@ class ByteBPE:
                 a, b = ranks.get(token[:k]), ranks.get(token[k:])
                 if a is not None and b is not None:
                     pairs[a * size + b] = rank
-        self._size = size
+        self._size, self._pairs = size, pairs
         self._pair_keys = np.array(sorted(pairs), np.int64)
         self._pair_ranks = np.array([pairs[k] for k in self._pair_keys.tolist()], np.int64)
         tokens = {i: b for b, i in ranks.items()}
@@ -64,8 +68,9 @@ class ByteBPE:
         A blank before a character that is not white space always starts a piece, so
         texts are cut there first and each word is encoded once. Words keep their blank.
         """
-        if len(self._words) > self.limit:
+        if self._held > self.limit:
             self._words.clear()
+            self._held = 0
         cut = [self._cut(text) for text in texts]
         new = set().union(*cut).difference(self._words)
         if new:
@@ -81,12 +86,11 @@ class ByteBPE:
         shift = self._token_starts[tokens] - (ends - sizes)
         return self._vocabulary[np.arange(int(sizes.sum())) + np.repeat(shift, sizes)].tobytes()
 
-    @staticmethod
-    def _cut(text: str) -> list[str]:
+    def _cut(self, text: str) -> list[str]:
         if not text:
             return []
         if "\0" in text or text[-1] == " " or any(x in text for x in _OPEN) or not text.isascii() and _OPEN_WIDE.search(text):
-            return [text]
+            return self._split.findall(text)  # a piece on its own is one piece again
         return text.replace(" ", "\0 ").split("\0")
 
     def _learn(self, words: Iterable[str]) -> None:
@@ -94,7 +98,8 @@ class ByteBPE:
         pieces = [self._split.findall(w) for w in words]
         ids = self._merge_all({p for ps in pieces for p in ps})
         for word, ps in zip(words, pieces, strict=True):
-            self._words[word] = ids[ps[0]] if len(ps) == 1 else b"".join([ids[p] for p in ps])
+            self._words[word] = value = ids[ps[0]] if len(ps) == 1 else b"".join([ids[p] for p in ps])
+            self._held += len(word) + len(value) + 180  # two objects and their place in the dictionary
 
     def _merge_all(self, pieces: set[str]) -> dict[str, bytes]:
         done, by_width = {}, defaultdict(list)
@@ -108,7 +113,9 @@ class ByteBPE:
             step = max(1, 131_072 // width)
             for k in range(0, len(group), step):
                 some = group[k : k + step]
-                for (piece, _), ids in zip(some, self._merge([raw for _, raw in some], width), strict=True):
+                raws = [raw for _, raw in some]
+                merged = [self._merge_one(raw, width) for raw in raws] if len(raws) < FEW else self._merge(raws, width)
+                for (piece, _), ids in zip(some, merged, strict=True):
                     done[piece] = ids
         return done
 
@@ -118,6 +125,40 @@ class ByteBPE:
         k = np.minimum(np.searchsorted(self._pair_keys, key), len(self._pair_keys) - 1)
         return np.where((self._pair_keys.take(k) == key) & (a >= 0) & (b >= 0), self._pair_ranks.take(k), NONE)
 
+    def _merge_one(self, raw: bytes, width: int) -> bytes:
+        """Merge one piece in the same tree as :meth:`_merge`."""
+        size, find, none, n = self._size, self._pairs.get, int(NONE), len(raw)
+        part, after, before = self._single[list(raw)].tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
+        tree = [none] * (2 * width)
+
+        def leaf(left: int, right: int) -> int:
+            rank = find(part[left] * size + part[right]) if right < n else None
+            return none if rank is None else rank * width + left
+
+        def update(at: int, value: int) -> None:
+            node = at + width
+            while tree[node] != value:
+                tree[node] = value
+                if node == 1:
+                    break
+                value, node = min(value, tree[node ^ 1]), node >> 1
+
+        tree[width : width + n] = [leaf(i, i + 1) for i in range(n)]
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] < none:
+            part_id, left = divmod(tree[1], width)
+            gone = after[left]
+            right = after[left] = after[gone]
+            part[left], part[gone] = part_id, -1
+            if right < n:
+                before[right] = left
+            update(gone, none)
+            update(left, leaf(left, right))
+            if before[left] >= 0:
+                update(before[left], leaf(before[left], left))
+        return np.array([i for i in part if i >= 0], "<u4").tobytes()
+
     def _merge(self, raws: list[bytes], width: int) -> list[bytes]:
         """Merge pieces of at most ``width`` bytes (a power of two), one tree and one merge each at a time."""
         n = len(raws)

@@ -12,6 +12,7 @@ table gives an empty result, and other columns are ignored.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,17 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What stands around a turn, which roles are trained on, and which turn may follow which."""
+    """What stands around a turn, which roles are trained on, and which turn may follow which.
 
+    A turn is written as opening, role, closing, text and end. ``escapes`` are applied in
+    order to roles and texts; after them, none of the three marks may be left. The first one
+    must escape the character that begins the replacements, so that they can be read back.
+    """
+
+    opening: str = "<|"
+    closing: str = "|>"
+    end: str = "<|end|>"
+    escapes: tuple[tuple[str, str], ...] = (("&", "&amp;"), ("<|", "&lt;|"), ("|>", "|&gt;"))
     loss_roles: tuple[str, ...] = ("assistant",)
     #: (state, role) -> next state; a state is the role of the last turn.
     transitions: dict[tuple[str, str], str] = field(
@@ -35,20 +45,18 @@ class ChatTemplate:
     )
 
 
-#: A turn is written as <|role|>text<|end|>.
-OPEN, CLOSE, END = "<|", "|>", "<|end|>"
-
+def escape(text: Column, template: ChatTemplate) -> Column:
+    """Text in which no mark of the template occurs."""
+    for plain, escaped in template.escapes:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
 
-def escape(text: Column) -> Column:
-    """Text in which no control string occurs."""
-    marked = F.replace(text, F.lit("&"), F.lit("&amp;"))
-    return F.replace(F.replace(marked, F.lit(OPEN), F.lit("&lt;|")), F.lit(CLOSE), F.lit("|&gt;"))
 
-
-def unescape(text: Column) -> Column:
+def unescape(text: Column, template: ChatTemplate) -> Column:
     """The text that ``escape`` was given."""
-    plain = F.replace(F.replace(text, F.lit("|&gt;"), F.lit(CLOSE)), F.lit("&lt;|"), F.lit(OPEN))
-    return F.replace(plain, F.lit("&amp;"), F.lit("&"))
+    for plain, escaped in reversed(template.escapes):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
@@ -71,9 +79,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
         F.transform(
             "turns",
             lambda t: F.array(
-                _segment(F.concat(F.lit(OPEN), escape(t["role"]), F.lit(CLOSE)), F.lit(False)),
-                _segment(escape(t["text"]), t["role"].isin(*template.loss_roles)),
-                _segment(F.lit(END), F.lit(False)),
+                _segment(F.concat(F.lit(template.opening), escape(t["role"], template), F.lit(template.closing)), F.lit(False)),
+                _segment(escape(t["text"], template), t["role"].isin(*template.loss_roles)),
+                _segment(F.lit(template.end), F.lit(False)),
             ),
         )
     )
@@ -84,17 +92,19 @@ def _segment(text: Column, loss: Column) -> Column:
     return F.struct(text.alias("text"), loss.alias("loss"))
 
 
-def read_conversations(formatted: DataFrame) -> DataFrame:
+def read_conversations(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """Read formatted conversations back: their text, turns (role, text) and the text under the loss mask."""
+    template = template or ChatTemplate()
     text = F.array_join(F.transform("segments", lambda s: s["text"]), "")
-    learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
-    split = F.split("formatted", "<\\|end\\|>")
-    size = F.length(F.lit(OPEN))
+    learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"], template))
+    split = F.split("formatted", re.escape(template.end))
 
     def turn(part: Column) -> Column:
-        role = F.substring_index(part, CLOSE, 1)
-        body = F.substring(part, F.length(role) + F.length(F.lit(CLOSE)) + 1, F.length(part))
-        return F.struct(unescape(F.substring(role, size + 1, F.length(role))).alias("role"), unescape(body).alias("text"))
+        # The opening may hold the closing mark, so it is taken off first.
+        part = F.substring(part, F.lit(len(template.opening) + 1), F.length(part))
+        role = F.substring_index(part, template.closing, 1)
+        body = F.substring(part, F.length(role) + len(template.closing) + 1, F.length(part))
+        return F.struct(unescape(role, template).alias("role"), unescape(body, template).alias("text"))
 
     joined = formatted.withColumn("formatted", text).withColumn("learned", F.array_join(learned, ""))
     # The last part stands after the end of the last turn and is empty.

@@ -2,11 +2,11 @@
 
 A document longer than ``chunk_chars`` is encoded in overlapping chunks with
 character offsets. Two neighbouring chunks are spliced at a common boundary: a
-place after white space where both have a token start and agree on every token up
-to the last white space of the overlap. White space ends a word in both chunks, so
-what stands left of such a place cannot change what stands right of it. When no
-such place exists, the overlap is doubled; when it has reached the chunk itself,
-the chunk is extended.
+break where both have a token start and agree on every token up to the last break of
+the overlap. A break is a place after white space, or between a punctuation mark and a
+letter or digit. It ends a word in both chunks, so what stands left of it cannot change
+what stands right of it. When no such place exists, the overlap is doubled; when it has
+reached the chunk itself, the chunk is doubled, so that the work stays in proportion.
 
 Null and empty texts have 0 tokens. Repeated rows are counted one by one, ties do
 not matter, an empty table gives an empty result, and other columns are ignored.
@@ -14,6 +14,7 @@ not matter, an empty table gives an empty result, and other columns are ignored.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from .tokens import WordEncoder, load_encoder
 
-WHITE = " \t\n\r\v\f"
+#: Where words end whatever surrounds them. Apostrophes are left out, as they may belong to the letters after them.
+BREAK = re.compile(r"[ \t\n\r\v\f]|[.,;:!?)、。，！？）」](?=[^\W_])")
 
 
 def count_tokens(
@@ -45,7 +47,7 @@ def count_tokens(
                 text = text or b""
                 n_bytes.append(len(text))
                 if len(text) > chunk_chars and isinstance(encoder, WordEncoder):
-                    n = spliced_count(encoder.tokenizer, text.decode(), chunk_chars, overlap_chars)
+                    n = spliced_count(encoder.tokenizer, text.decode("utf-8", "replace"), chunk_chars, overlap_chars)
                 else:
                     n = len(encoder.encode(text)) // 4
                 n_tokens.append(n)
@@ -70,13 +72,14 @@ def spliced_count(tokenizer, text: str, chunk_chars: int, overlap_chars: int) ->
     since = 0  # tokens of `left` that start before this character are counted already
     while end < len(text):
         width, cut = overlap_chars, None
-        while cut is None and width < end - start:
-            right = encoded(end - width, end - width + chunk_chars)
-            cut = common_boundary(text, left, right, end - width, end)
+        while cut is None and width < min(end - start, chunk_chars):
+            if BREAK.search(text, end - width + 1, end):
+                right = encoded(end - width, end - width + chunk_chars)
+                cut = common_boundary(text, left, right, end - width, end)
             if cut is None:
                 width *= 2
         if cut is None or cut <= since:
-            end += chunk_chars
+            end += end - start
             left = encoded(start, end)
             continue
         total += sum(since <= at < cut for at, _ in left)
@@ -89,16 +92,14 @@ def common_boundary(
 ) -> int | None:
     """First character in (low, high) where the encodings may be spliced, or None.
 
-    The end of the left chunk may cut a word, so only tokens before the last white
-    space of the overlap are compared.
+    The end of the left chunk may cut a word, so only tokens before the last break of
+    the overlap are compared.
     """
-    last = next((i for i in range(high - 1, low, -1) if text[i] in WHITE), low)
+    breaks = {m.end() for m in BREAK.finditer(text, low, high)}
+    last = max(breaks, default=low)
     a = [x for x in left if low <= x[0] < last]
     b = [x for x in right if low <= x[0] < last]
     same = 0
     while same < min(len(a), len(b)) and a[-1 - same] == b[-1 - same]:
         same += 1
-    for at, _ in a[len(a) - same :]:
-        if at > low and text[at - 1] in WHITE:
-            return at
-    return None
+    return next((at for at, _ in a[len(a) - same :] if at in breaks), None)
