@@ -122,6 +122,14 @@ def test_outward_search_reads_few_venues_of_a_crowded_city(spark):
     assert joined and max(joined) < 2_000
 
 
+def test_grid_cells_of_cities_are_not_broadcast(spark):
+    """A city covers many cells, which would all be collected to be broadcast."""
+    cities = searchable_cities(spark.createDataFrame(_cities(), CITY_SCHEMA))
+    venues = spark.createDataFrame(_venues(), VENUE_SCHEMA)
+    for found in (nearest_in_range(cities, venues, 50), venues_in_range(cities, venues)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _join_rows(plan) -> list[int]:
     """What the joins of a finished plan returned."""
     found, nodes = [], [plan]
