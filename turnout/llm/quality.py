@@ -92,11 +92,11 @@ def base_counts(docs: DataFrame) -> DataFrame:
     return placed.withColumn("n_repeat_words", total)
 
 
-def score(weights: Column, model: Column) -> Column:
-    """Length-normalised log-likelihood ratio of a document under one of the models in ``weights``."""
+def score(weights: Column) -> Column:
+    """Length-normalised log-likelihood ratio of a document."""
     total = F.lit(0.0)
     for grams in ("hashes", "pairs"):
-        total = F.aggregate(grams, total, lambda s, h: s + F.get(weights, model * BUCKETS + bucket(h)))
+        total = F.aggregate(grams, total, lambda s, h: s + F.get(weights, bucket(h)))
     return total / (2 * F.size("hashes") + 2 * LENGTH_PRIOR)
 
 
@@ -110,10 +110,10 @@ def fold(doc_id: str) -> Column:
     return F.coalesce(F.pmod(F.xxhash64(F.lit("fit"), doc_id), F.lit(FOLDS)), F.lit(0)).cast("int")
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame) -> Column:
-    """log(trusted / corpus) for every bucket, as a constant array of a fixed size.
+def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[Column]:
+    """log(trusted / corpus) for every bucket, as constant arrays of a fixed size.
 
-    One model leaves out each fold of the trusted documents; the last one is of all.
+    One array leaves out each fold of the trusted documents; the last one is of all.
     """
     # Ids may be too many to send to every task, and texts need no order.
     marked = docs.join(trusted.hint("shuffle_hash"), docs["label_id"] == trusted["trusted_id"], "left")
@@ -132,8 +132,8 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> Column:
         if total:
             for r in counts:
                 model[r["bucket"]] = math.log(smooth(good[r["bucket"]], total) / smooth(r["n"], n))
-        weights += model
-    return F.from_json(F.lit(json.dumps(weights)), "array<double>")
+        weights.append(F.from_json(F.lit(json.dumps(model)), "array<double>"))
+    return weights
 
 
 def judge_quality(
@@ -159,8 +159,9 @@ def judge_quality(
         F.col(text_col).cast("string").alias("text"),
     )
     trusted = trusted_documents(labels)
-    weights = bucket_weights(rows, trusted)
-    scores = {"score": score(weights, F.lit(FOLDS)), "unseen": score(weights, fold("label_id"))}
+    *partial, weights = bucket_weights(rows, trusted)
+    unseen = F.coalesce(*[F.when(fold("label_id") == k, score(w)) for k, w in enumerate(partial)])
+    scores = {"score": score(weights), "unseen": unseen}
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     counted = base_counts(with_hashes(rows).withColumns(scores)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
