@@ -62,23 +62,11 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8
 _LETTER = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
 
 
-def fit_text_model(
-    docs: DataFrame, *, text_col: str = "text", language_col: str = "lang", per_language: int = 1500
-) -> tuple[list[str], np.ndarray]:
-    """(languages, log probability by language and bucket), fitted on a bounded sample of declared rows.
-
-    The sample holds at most ``per_language`` documents of a language, chosen by the hash of their text.
-    """
+def fit_text_model(docs: DataFrame, *, text_col: str = "text", language_col: str = "lang") -> tuple[list[str], np.ndarray]:
+    """(languages, log probability by language and bucket), fitted on all rows that declare a language."""
     rows = docs.select(F.lower(language_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & (F.octet_length("text") > 2)
     )
-    # Only hashes are compared; those below the cut of a language are the sample.
-    hashed = rows.select("lang", F.xxhash64("text").alias("h"))
-    sizes = {r["lang"]: r["count"] for r in hashed.groupBy("lang").count().collect()}
-    share = F.lit(0.0)
-    for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, per_language / n)).otherwise(share)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -89,18 +77,19 @@ def fit_text_model(
                 for k in np.unique(of).tolist():
                     name = str(names[k])
                     totals[name] = totals.get(name, 0) + np.bincount(bucket[of == k], minlength=BUCKETS)
-        if totals:
-            counts = pa.array([t.astype("<i8").tobytes() for t in totals.values()], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), counts], ["lang", "counts"])
-
-    counts: dict[str, np.ndarray] = {}
-    for r in sample.mapInArrow(count, "lang string, counts binary").toLocalIterator():
-        counts[r["lang"]] = counts.get(r["lang"], 0) + np.frombuffer(r["counts"], "<i8")
-    languages = sorted(counts)
-    if not languages:
+        for name, total in totals.items():
+            used = np.flatnonzero(total)
+            columns = [pa.array([name] * len(used), pa.string()), pa.array(used, pa.int32()), pa.array(total[used], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "bucket", "n"])
+
+    # At most one row per language and bucket comes back, however many documents there are.
+    counted = rows.mapInArrow(count, "lang string, bucket int, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    languages, lang_of = np.unique(np.array(counted["lang"].to_pylist(), str), return_inverse=True)
+    if not len(languages):
         return [], np.zeros((0, BUCKETS))
-    table = np.array([counts[x] for x in languages], float) + 0.5
-    return languages, np.log(table / table.sum(axis=1, keepdims=True))
+    table = np.full((len(languages), BUCKETS), 0.5)
+    table[lang_of, counted["bucket"].to_numpy()] += counted["n"].to_numpy()
+    return languages.tolist(), np.log(table / table.sum(axis=1, keepdims=True))
 
 
 def score_texts(docs: DataFrame, languages: list[str], weights: np.ndarray) -> DataFrame:
