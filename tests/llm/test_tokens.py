@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from turnout.llm import byte_bpe, packing, queries, token_counts, token_files
@@ -65,6 +66,27 @@ def test_encoder_equals_the_library(landed, library):
         assert encoder.encode((text or "").encode()) == le(library(text))
 
 
+def test_columns_are_encoded_as_their_texts(landed, library):
+    encoder = load_encoder(tokenizer_file("word_bpe_49k.json"))
+    texts = [t for _, t in landed] + odd_texts() + ["", None, " It's. Well!? x'. ,a A.b <|endoftext|>. É, E\u0301. \x1cend.", "..."]
+    for column in (pa.array(texts, pa.string()), pa.array(texts, pa.string())[3:9], pa.array([None, ""], pa.string()), pa.array([], pa.string())):
+        ids, ends = encoder.encode_all(column)
+        want = [library(t) for t in column.to_pylist()]
+        assert ids.tolist() == [i for text in want for i in text]
+        assert ends.tolist() == np.cumsum([len(text) for text in want]).tolist()
+
+
+def test_new_words_are_encoded_once_for_a_column():
+    encoder = load_encoder(tokenizer_file("word_bpe_49k.json"))
+    asked, encode_new = [], encoder._words.encode_new
+    encoder._words.encode_new = lambda word: asked.append(word) or encode_new(word)
+    try:
+        encoder.encode_all(pa.array(["Unheardof, unheardof", "unheardof! UNHEARDOF."]))
+    finally:
+        del encoder._words.encode_new
+    assert asked == [b"unheardof"]
+
+
 def test_bit_packing_round_trip():
     rng = np.random.default_rng(0)
     for bits in (1, 5, 8, 15, 16, 17, 31, 32):

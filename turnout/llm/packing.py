@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from turnout.sources.scratch import scratch_path
 
 from .groups import text_slices
-from .tokens import load_encoder
+from .tokens import ENCODED_BYTES, load_encoder
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, part int, nth bigint, ids binary"
@@ -72,11 +72,11 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, seen = load_encoder(tokenizer_path), TaskContext.get().partitionId(), Counter()
         end = end_id.to_bytes(4, "little")
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, ENCODED_BYTES):
             rows = []
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                ids = encoder.encode(text or b"") + end
+            encoded, ends = encoder.encode_all(batch.column("text"))
+            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), [0, *ends[:-1]], ends, strict=True):
+                ids = encoded[a:b].tobytes() + end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = ids[4 * start : 4 * (start + window)]

@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tokens import load_encoder
+from .groups import text_slices
+from .tokens import ENCODED_BYTES, load_encoder
 
 BLOCK_SCHEMA = (
     "part int, first bigint, n_ids bigint, bits int, doc_ids array<bigint>, doc_ends array<bigint>, payload binary"
@@ -78,10 +79,10 @@ def write_token_blocks(
             row |= {"doc_ids": doc_ids, "doc_ends": doc_ends, "payload": payload}
             return pa.RecordBatch.from_pylist([row], schema=_ARROW_BLOCK)
 
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                ids = encoder.encode(text or b"") + end
+        for batch in text_slices(batches, ENCODED_BYTES):
+            encoded, ends = encoder.encode_all(batch.column("text"))
+            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), [0, *ends[:-1]], ends, strict=True):
+                ids = encoded[a:b].tobytes() + end
                 size += len(ids) // 4
                 doc_ids.append(doc_id)
                 doc_ends.append(size)
