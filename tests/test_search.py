@@ -145,3 +145,12 @@ def _join_rows(plan) -> list[int]:
         children = node.children()
         nodes += [children.apply(i) for i in range(children.size())]
     return found
+
+
+def test_trigrams_are_taken_from_distinct_names_only(spark):
+    cities = spark.createDataFrame(_cities(), CITY_SCHEMA).checkpoint()
+    venues = spark.createDataFrame(_venues(n=10), VENUE_SCHEMA).checkpoint()
+    wanted = spark.createDataFrame([(1, "car"), (1, "*")], "cityid int, keyword string").checkpoint()
+    plan = search_places(wanted, cities, venues)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not [line for line in filters if "substring" in line or "xxhash64" in line]
