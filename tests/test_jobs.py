@@ -98,6 +98,21 @@ def test_merges_in_any_order_and_after_a_mid_day_stop(spark):
     assert keywords(two) == {1: [("organ", 7)]}
 
 
+def test_events_are_summed_once_for_all_batches(spark):
+    """Rows are made up for the test. A later search reads one row per venue, not the events."""
+    from turnout.plans.incremental import ReportMerger
+    from turnout.sources import scratch_path
+
+    tags = spark.createDataFrame([(1, "organ")], "id long, keywords string")
+    city = spark.createDataFrame([(1, "a", None, 10.0, 10.0, 4.0)], "id int, name string, state string, latitude double, longitude double, area double")
+    venues = spark.createDataFrame([(5, "Organ hall", 10.0, 10.0)], "place_id long, name string, latitude double, longitude double")
+    events = spark.createDataFrame([(50, 5, 7), (51, 5, None), (52, 6, 9)], "event_id long, place_id long, attending_count long")
+    merger = ReportMerger(spark, tags, city, venues, events, scratch_path(spark, "summed"))
+    found = merger._search(spark.createDataFrame([(1, "organ"), (1, "*")], "cityid int, keyword string"))
+    assert {tuple(r) for r in found.collect()} == {(1, "organ", 7), (1, "*", 7)}
+    assert "attending_count" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_load_cities_columns(spark, folder):
     assert queries.load_cities(spark, folder).columns == ["id", "name", "latitude", "longitude", "area"]
 

@@ -130,6 +130,14 @@ def test_grid_cells_of_cities_are_not_broadcast(spark):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_grid_cells_are_sorted_by_one_number(spark):
+    """Rows sorted by level, row and column are compared one by one, as most share the level."""
+    cities = searchable_cities(spark.createDataFrame(_cities(), CITY_SCHEMA))
+    plan = venues_in_range(cities, spark.createDataFrame(_venues(n=10), VENUE_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line]
+    assert len(sorts) == 2 and all(line.count(" ASC ") == 1 for line in sorts)
+
+
 def _join_rows(plan) -> list[int]:
     """What the joins of a finished plan returned."""
     found, nodes = [], [plan]
