@@ -73,6 +73,18 @@ def test_attendance_from_signed_changes(spark):
     assert rows_of(sink.table().select("cityid", "keyword", "attendance")) == rows_of(want)
 
 
+def test_signed_changes_read_no_names(spark):
+    """Names and start times are the widest columns of an event, and attendance needs neither."""
+    base = scratch_path(spark, "slim")
+    kept = spark.createDataFrame([(1, "a", 0)], "cityid int, keyword string, place_id long")
+    sink = KeywordAttendanceSink(spark, kept, EventTable(spark, f"{base}/events"), f"{base}/attendance")
+    for seed in (0, 1):
+        batch = fetches(spark, 30, seed)
+        plan = sink._pair_changes(batch)._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Aggregate" in line and "start_time" in line]
+        sink.events.merge(batch)
+
+
 def test_calendar_follows_events_that_move(spark):
     calendar = EventCalendar(spark, scratch_path(spark, "calendar"))
     batches = [fetches(spark, 200, seed) for seed in range(3)]

@@ -99,10 +99,10 @@ class KeywordAttendanceSink:
     def _pair_changes(self, fetches: DataFrame) -> DataFrame:
         """What ``fetches`` add to each pair, given the events merged so far."""
         stored, count = self.events.fetches(), F.coalesce("attending_count", F.lit(0))
-        counts = ev.merge_event_snapshots(fetches).select("place_id", count.alias("change"))
+        counts = ev.current_counts(fetches).select("place_id", count.alias("change"))
         if stored is not None:
-            before = ev.merge_event_snapshots(stored.join(fetches.select("event_id").distinct(), "event_id", "left_semi"))
-            after = ev.merge_event_snapshots(fetches, before)
+            known = stored.join(fetches.select("event_id").distinct(), "event_id", "left_semi")
+            before, after = ev.current_counts(known), ev.current_counts(known.unionByName(fetches.select(*known.columns)))
             counts = after.select("place_id", count.alias("change")).unionByName(before.select("place_id", (-count).alias("change")))
         venues = counts.groupBy("place_id").agg(F.sum("change").alias("change")).where("change <> 0")
         pairs = self.kept.join(venues, "place_id").groupBy("cityid", "keyword")
