@@ -81,3 +81,21 @@ def test_dates_close_by_arrival_alone(spark):
     assert arrive() == [(day, 3, 3), (day + 30 * 86400, 1, 1)]
     start_late_rows_stream(spark, landing, late, f"{base}/late-ckpt").awaitTermination()
     assert [r["cityid"] for r in spark.read.parquet(late).collect()] == [4]
+
+
+def test_daily_counts_do_not_depend_on_the_cut_between_landings(spark):
+    """Activity rows made up for the test: rows of one instant land apart, one comes twice, one has no city and one no date."""
+    base = scratch_path(spark, "cut_counts")
+    landing, counts = f"{base}/landing", f"{base}/counts"
+    day, t = 1441065600, dt.datetime(2015, 9, 2, 12)
+
+    def arrive(*rows):
+        spark.createDataFrame(list(rows), ACTIVITY).coalesce(1).write.mode("append").parquet(landing)
+        start_daily_counts_stream(spark, landing, counts, f"{base}/ckpt").awaitTermination()
+
+    arrive((1, day, [1], t), (None, day, [1], t), (1, None, [1], t), (1, day, [1], None))
+    arrive((1, day, [1], t), (2, day, None, t))
+    end_input(spark, landing)
+    arrive()
+    assert [tuple(r) for r in daily_counts(spark, counts).collect()] == [(day, 4, 2)]
+    assert sorted(map(tuple, spark.read.parquet(counts).collect()), key=repr) == [(day, 1, 2), (day, 2, 1), (day, None, 1)]

stream_daily_activity_counts: count in session windows, not in Python

Symptom: The daily counts stream spent nearly all of its CPU time in Python, which was called once per date and city in every micro-batch and once more when a date closed.
Evidence: Over the larger activity table (228,180 rows read), stages with FlatMapGroupsInPandasWithState took the time: 12974 task seconds per input GB, of which Python CPU 11485, JVM CPU 528 and GC 58.
Fix: The rows of a date and city are one session over the arrival time that ends at the date's limit, so Spark's built-in streaming aggregation counts them and closes the date. Rows that arrive at the same instant but land apart are now all counted; the second landing was dropped before. The state has another form, so a running stream needs a new checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2343 -> 598 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9871 -> 745 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 34 -> 36 MB; with hot keys, at 1 GB of input CPU 2390 -> 671 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,10 +3,11 @@
 A row is on time when it arrives no later than two days after its date ends
 (``loaded_at <= date + 3 days``); a second stream writes later rows to a side table.
 
-The arrival time is the event time. Every date has a timer at its limit, and closes as
-soon as any row arrives after it, be that row on time for its own date or late. Its counts
-are written then, once. The dates themselves play no part in this, so a row with a date in
-the future closes nothing. State holds one number per open date and city.
+The arrival time is the event time. The rows of a date and city form one session, which
+lasts until the date's limit. It closes as soon as any row arrives after that, be that row
+on time for its own date or late. Its count is written then, once. The dates themselves
+play no part in this, so a row with a date in the future closes nothing. State holds one
+number per open date and city.
 
 A stream that has ended leaves its last dates open; :func:`end_input` lets the next run
 close them.
@@ -15,13 +16,10 @@ close them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from turnout.streaming.schemas import ACTIVITY_SCHEMA
 
@@ -35,6 +33,15 @@ def _on_time() -> Column:
     return F.unix_micros("loaded_at") <= (F.col("date").cast("bigint") + GRACE_SECONDS) * 1_000_000
 
 
+def _until_closed() -> Column:
+    """Time from a row's arrival until its date closes.
+
+    The clock has milliseconds: one more lets rows arrive within the last one.
+    """
+    left_us = (F.col("date").cast("bigint") + GRACE_SECONDS) * 1_000_000 + 1000 - F.unix_micros("loaded_at")
+    return F.make_interval(secs=left_us.cast("decimal(18,0)") / 1_000_000)
+
+
 def _activity_stream(spark: SparkSession, landing_path: str, files_per_trigger: int) -> DataFrame:
     reader = spark.readStream.schema(ACTIVITY_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(landing_path)
@@ -45,27 +52,14 @@ def _append(rows: DataFrame, path: str, checkpoint_path: str) -> StreamingQuery:
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
-def _count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds up the rows of a date and city until the date's timer fires."""
-    n = state.get[0] if state.exists else 0
-    if state.hasTimedOut:
-        state.remove()
-        yield pd.DataFrame({"date": [key[0]], "cityid": [key[1]], "row_count": [n]})
-        return
-    state.update((n + sum(map(len, batches)),))
-    # Timers count milliseconds: one more lets rows arrive within the last one.
-    state.setTimeoutTimestamp((int(key[0]) + GRACE_SECONDS) * 1000 + 1)
-
-
 def start_daily_counts_stream(
     spark: SparkSession, landing_path: str, counts_path: str, checkpoint_path: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
     """Write (date, cityid, row_count) of each date once it is closed. Activity must land in the order of its arrival."""
     # All rows move the clock; late ones are left out after it.
     rows = _activity_stream(spark, landing_path, files_per_trigger).withWatermark("loaded_at", "0 seconds").where(_on_time())
-    counted = rows.select("date", "cityid", "loaded_at").groupBy("date", "cityid").applyInPandasWithState(
-        _count, COUNTS, "row_count bigint", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    counted = rows.groupBy(F.session_window("loaded_at", _until_closed()), "date", "cityid").agg(F.count(F.lit(1)).alias("row_count"))
+    counted = counted.select("date", "cityid", "row_count")
     return _append(counted, counts_path, checkpoint_path)
 
 
