@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import spark_rows
 from turnout.functions import haversine_m
 from turnout.operators import places
-from turnout.operators.places import nearest_in_range, nearest_places, search_places, searchable_cities, top_places, venues_in_range
+from turnout.operators.places import levels_in_use, nearest_in_range, nearest_places, search_places, searchable_cities, top_places, venues_in_range
 
 CITY_SCHEMA = "id int, name string, state string, latitude double, longitude double, area double"
 VENUE_SCHEMA = "place_id long, name string, category string, latitude double, longitude double"
@@ -112,6 +113,18 @@ def test_outward_search_equals_the_nearest_of_all(spark, limit):
     assert got == want
 
 
+@pytest.mark.parametrize("ids", [[1, 2, 3], [5, 6], [1, 4, 5, 6, 7, 8], [7, 8]])
+def test_searches_need_only_the_cell_sizes_of_their_cities(spark, ids):
+    """Cities of one size, of very different sizes, at the pole, and none that can be searched."""
+    cities = spark.createDataFrame([c for c in _cities() if c[0] in ids], CITY_SCHEMA)
+    venues = spark.createDataFrame([*_venues(), (None, "Carport", "x", 40.0, -74.0)], VENUE_SCHEMA)
+    candidates = spark.createDataFrame([(c, k) for c in ids for k in ("*", "car")], "cityid int, keyword string")
+    levels = levels_in_use(cities)
+    assert ids == [7, 8] or len(levels[0]) < len(places.GRID_LEVELS) and len(levels[1]) < len(places.OUTWARD_LEVELS)
+    got = spark_rows(nearest_places(candidates, cities, venues, levels=levels))
+    assert got == spark_rows(nearest_places(candidates, cities, venues))
+
+
 def test_outward_search_reads_few_venues_of_a_crowded_city(spark):
     """Venues made up for the test fill a large city; the nearest ones come from its innermost cells."""
     rnd = random.Random(3)
